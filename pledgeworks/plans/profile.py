@@ -1,0 +1,30 @@
+"""Segment profiles of the prepared table: counts, medians and intervals."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.intervals import median_ci_long
+from .prepare import prepared_campaigns
+from .reference_sql import PREPARED_CTES, median_ci_sql
+
+MONEY = ["goal_usd", "pledged_usd"]
+
+
+def median_ci_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median USD goal and pledge per main category, with 95% intervals."""
+    prepared = prepared_campaigns(spark, data_dir)
+    return median_ci_long(prepared, ["main_category"], MONEY).select(
+        "main_category", "measure", "n", "median", "ci_low", "ci_high")
+
+
+MEDIAN_CI_MAIN_CATEGORY_SQL = f"""
+WITH {PREPARED_CTES},
+long_m AS (
+  SELECT main_category, 'goal_usd' AS measure, goal_usd AS value FROM prepared
+  UNION ALL SELECT main_category, 'pledged_usd', pledged_usd FROM prepared
+),
+{median_ci_sql('long_m', ['main_category', 'measure'], 'value')}
+SELECT main_category, measure, n, median, ci_low, ci_high FROM picked
+"""
