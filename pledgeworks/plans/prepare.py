@@ -53,11 +53,13 @@ def repair_country(campaigns: DataFrame) -> DataFrame:
     return repair_by_lookup(named, "country", SENTINEL_COUNTRY, "currency", lookup)
 
 
-def drop_reason(rules: dict[str, tuple[list[str], Column]] | None = None) -> Column:
+def drop_reason(rules: dict[str, tuple[list[str], Column]] | None = None,
+                apply_cutoff: bool = True) -> Column:
     """Why a repaired campaign is not kept, or null when it is kept."""
     expr = (F.when(F.col("country") == SENTINEL_COUNTRY, F.lit("unrepaired_country"))
-            .when(F.to_date("launched") == F.lit(EPOCH_DAY), F.lit("epoch_launch"))
-            .when(F.col("deadline") > F.lit(EXPORT_DAY), F.lit("deadline_after_export")))
+            .when(F.to_date("launched") == F.lit(EPOCH_DAY), F.lit("epoch_launch")))
+    if apply_cutoff:
+        expr = expr.when(F.col("deadline") > F.lit(EXPORT_DAY), F.lit("deadline_after_export"))
     for name, (_, pred) in (rules or row_rules()).items():
         expr = expr.when(~pred, F.lit(f"rule_{name}"))
     return expr
@@ -92,6 +94,12 @@ def first_occurrence(df: DataFrame, name: str = "name", order: str = "start_date
     return flagged.withColumn(out, F.col("_first_key").isNotNull()).drop("_first_key")
 
 
+def kept_rows(campaigns: DataFrame, rate_table: DataFrame, apply_cutoff: bool = True) -> DataFrame:
+    """Repaired, filtered and enriched campaigns with all typed columns kept."""
+    repaired = repair_country(campaigns).withColumn("reason", drop_reason(apply_cutoff=apply_cutoff))
+    return enrich(repaired.where(F.col("reason").isNull()).drop("reason"), rate_table)
+
+
 def prepare(campaigns: DataFrame, rate_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(prepared, dropped)`` from ingested campaigns and the long rate table.
 

@@ -65,15 +65,15 @@ repaired AS (
                            THEN l.country_repaired ELSE n.country END AS country)
   FROM named n LEFT JOIN country_lookup l ON n.currency = l.currency
 ),
-kept AS (
+kept_all AS (
   SELECT * FROM repaired
   WHERE country IS DISTINCT FROM 'N,0"'
     AND CAST(launched AS DATE) <> DATE '1970-01-01'
-    AND deadline <= DATE '2018-01-02'
     AND coalesce(goal > 0, true) AND coalesce(pledged >= 0, true) AND coalesce(backers >= 0, true)
     AND coalesce(usd_pledged_real >= 0, true) AND coalesce(usd_goal_real > 0, true)
     AND coalesce(deadline > CAST(launched AS DATE), true)
 ),
+kept AS (SELECT * FROM kept_all WHERE deadline <= DATE '2018-01-02'),
 featured AS (
   SELECT k.id, k.name,
     NOT regexp_matches(k.name, '\p{Lu}') AS name_lcase,
@@ -111,39 +111,41 @@ prepared AS (
 )"""
 
 
-def median_ci_sql(source: str, keys: list[str], value: str) -> str:
+def median_ci_sql(source: str, keys: list[str], value: str, prefix: str = "") -> str:
     """SQL body for median and interval per group of ``keys`` over ``value``.
 
-    ``source`` must be a relation name in scope. The binomial ranks come from
-    ``lgamma``, independently of the Spark route.
+    ``source`` must be a relation name in scope; the result is the CTE
+    ``{prefix}picked``. The binomial ranks come from ``lgamma``, independently
+    of the Spark route.
     """
+    P = prefix
     k = ", ".join(keys)
     part = f"PARTITION BY {k}" if keys else ""
     join_on = " AND ".join(f"s.{c} IS NOT DISTINCT FROM g.{c}" for c in keys) or "TRUE"
     return f"""
-sorted_v AS (
+{P}sorted_v AS (
   SELECT {k + ',' if keys else ''} {value} AS v,
          row_number() OVER ({part} ORDER BY {value}) AS r,
          count(*) OVER ({part}) AS n
   FROM {source} WHERE {value} IS NOT NULL
 ),
-sizes AS (SELECT DISTINCT n FROM sorted_v WHERE n > 5),
-pmf AS (
+{P}sizes AS (SELECT DISTINCT n FROM {P}sorted_v WHERE n > 5),
+{P}pmf AS (
   SELECT n, k, exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) - n * ln(2)) AS p
-  FROM sizes, LATERAL (SELECT unnest(range(0, n + 1)) AS k)
+  FROM {P}sizes, LATERAL (SELECT unnest(range(0, n + 1)) AS k)
 ),
-cdf AS (SELECT n, k, sum(p) OVER (PARTITION BY n ORDER BY k) AS c FROM pmf),
-bin_ranks AS (
+{P}cdf AS (SELECT n, k, sum(p) OVER (PARTITION BY n ORDER BY k) AS c FROM {P}pmf),
+{P}bin_ranks AS (
   SELECT n, min(k) FILTER (WHERE c >= 0.025) AS lo, min(k) FILTER (WHERE c >= 0.975) AS hi
-  FROM cdf GROUP BY n
+  FROM {P}cdf GROUP BY n
 ),
-g AS (SELECT DISTINCT {k + ',' if keys else ''} n FROM sorted_v),
-picked AS (
+{P}g AS (SELECT DISTINCT {k + ',' if keys else ''} n FROM {P}sorted_v),
+{P}picked AS (
   SELECT {', '.join('g.' + c for c in keys) + ',' if keys else ''} g.n,
     (max(s.v) FILTER (WHERE s.r = (g.n + 1) // 2) + max(s.v) FILTER (WHERE s.r = g.n // 2 + 1)) / 2 AS median,
     CASE WHEN g.n <= 5 THEN 0.0 ELSE max(s.v) FILTER (WHERE s.r = b.lo) END AS ci_low,
     CASE WHEN g.n <= 5 THEN max(s.v) ELSE max(s.v) FILTER (WHERE s.r = b.hi) END AS ci_high
-  FROM g LEFT JOIN bin_ranks b ON b.n = g.n
-  JOIN sorted_v s ON {join_on}
+  FROM {P}g g LEFT JOIN {P}bin_ranks b ON b.n = g.n
+  JOIN {P}sorted_v s ON {join_on}
   GROUP BY {', '.join('g.' + c for c in keys) + ',' if keys else ''} g.n, b.lo, b.hi
 )"""

@@ -1,7 +1,8 @@
 from conftest import assert_same
 
 from pledgeworks.plans.prepare import prepared_campaigns
-from pledgeworks.plans.profile import MEDIAN_CI_MAIN_CATEGORY_SQL, median_ci_main_category
+from pledgeworks.plans.explore import median_ci_main_category
+from pledgeworks.plans.explore_sql import MEDIAN_CI_MAIN_CATEGORY_SQL
 from pledgeworks.plans.reference_sql import PREPARED_CTES
 
 
