@@ -27,19 +27,25 @@ def normal_pdf(z: Column, sd: float = 1.0) -> Column:
     return F.exp(-(z * z) / F.lit(2.0 * sd * sd)) / F.lit(sd * math.sqrt(2.0 * math.pi))
 
 
-# Coefficients of Abramowitz and Stegun 26.2.17 (absolute error below 7.5e-8).
-AS_P = 0.2316419
-AS_B = [0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429]
+SERIES_TERMS = 200
 
 
 def normal_cdf(z: Column) -> Column:
-    """Standard normal distribution function as a column expression.
+    """Standard normal distribution function, accurate to about 1e-15.
 
-    Spark SQL has no ``erf``, so this uses the Abramowitz and Stegun
-    polynomial 26.2.17, whose absolute error is below 7.5e-8.
+    Spark SQL has no ``erf``, so this sums Marsaglia's series
+    ``Phi(z) = 1/2 + phi(z) (z + z^3/3 + z^5/(3*5) + ...)`` with a fixed number
+    of terms, enough for ``|z| <= 10``; beyond that the value is 0 or 1 to
+    double precision.
     """
-    az = F.abs(z)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(AS_P) * az)
-    poly = t * (F.lit(AS_B[0]) + t * (F.lit(AS_B[1]) + t * (F.lit(AS_B[2]) + t * (F.lit(AS_B[3]) + t * F.lit(AS_B[4])))))
-    upper = F.lit(1.0) - normal_pdf(az) * poly
-    return F.when(z.isNull(), F.lit(None)).when(z >= 0, upper).otherwise(F.lit(1.0) - upper)
+    z2 = z * z
+
+    def add_term(acc: Column, i: Column) -> Column:
+        t = acc["t"] * z2 / (i * 2 + 1).cast("double")
+        return F.struct((acc["s"] + t).alias("s"), t.alias("t"))
+
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(SERIES_TERMS)),
+                         F.struct(z.cast("double").alias("s"), z.cast("double").alias("t")), add_term)["s"]
+    inner = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(0.5) + normal_pdf(z) * series))
+    return (F.when(z.isNull(), F.lit(None).cast("double"))
+            .when(z > 10, F.lit(1.0)).when(z < -10, F.lit(0.0)).otherwise(inner))

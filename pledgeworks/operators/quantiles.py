@@ -18,6 +18,9 @@ def linear_quantiles(df: DataFrame, keys: list[str], value: str,
     ``x[floor(h)] + (h - floor(h)) (x[floor(h) + 1] - x[floor(h)])``.
     Also returns ``n``, the count of non-null values.
     """
+    if not keys:
+        out = linear_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs)
+        return out.drop("_all")
     values, buckets = ranked_values(df, keys, value)
     groups = buckets.select(*keys, "n").dropDuplicates([*keys])
     wanted = []
@@ -44,6 +47,8 @@ def linear_quantiles(df: DataFrame, keys: list[str], value: str,
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """``keys, n, out``: the median (mean of the middle two for even counts)."""
+    if not keys:
+        return exact_median(df.withColumn("_all", F.lit(0)), ["_all"], value, out).drop("_all")
     values, buckets = ranked_values(df, keys, value)
     groups = buckets.select(*keys, "n").dropDuplicates([*keys])
     targets = groups.select(*keys, F.explode(F.array(
