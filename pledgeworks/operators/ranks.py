@@ -128,3 +128,20 @@ def top_n_with_ties(df: DataFrame, order_col: str, n: int, descending: bool = Tr
     ranks = counts.select(order_col, (F.coalesce(F.sum("_vn").over(better), F.lit(0)) + 1)
                           .cast("int").alias(rank_col))
     return kept.join(F.broadcast(ranks), order_col).where(F.col(rank_col) <= n)
+
+
+def rank_levels(rows: DataFrame, columns: list[str], value: str) -> DataFrame:
+    """Levels of each column ordered by the mean of ``value``, with positions from 1.
+
+    The columns are stacked into ``(column_name, level)`` pairs and averaged
+    with partial aggregation; only the small per-level table is then ranked,
+    with ties broken by the level in code-point order.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
+                                for c in columns]))
+    long = rows.select(pairs.alias("p"), F.col(value).alias("v")).select("p.*", "v")
+    means = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"),
+                                                     F.avg("v").alias(f"mean_{value}"))
+    order = Window.partitionBy("column_name").orderBy(F.col(f"mean_{value}").asc_nulls_last(),
+                                                      F.col("level").asc_nulls_last())
+    return means.withColumn("position", F.row_number().over(order).cast("int"))

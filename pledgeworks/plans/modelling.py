@@ -24,6 +24,7 @@ from ..operators.evaluation import ks_normality as ks_of
 from ..operators.evaluation import residual_density as density_of
 from ..operators.evaluation import rmse_by
 from ..operators.quantiles import exact_median
+from ..operators.ranks import rank_levels as order_levels
 from ..operators.search import line_search
 from ..operators.splitting import cover_levels as cover, feature_levels, stratified_split as split_by_strata
 from ..operators.tree import (NodeTable, TreeSpec, fit_tree, leaf_ancestor, leaf_rows, prune, prune_summary,
@@ -88,6 +89,11 @@ def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def rank_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main categories and countries ordered by their mean log pledge, with positions."""
+    return order_levels(modelling_rows(spark, data_dir), ["main_category", "country"], LABEL)
+
+
 def strata_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, data_dir, "split_strata", lambda: split_by_strata(
         modelling_rows(spark, data_dir), "id", LABEL, HOLDOUT, SEED))
