@@ -47,6 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+# Session setting that gives a run its own working folder below the shared one,
+# so its stage tables are built afresh instead of read from earlier runs.
+RUN_SETTING = "pledgeworks.run"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for the named job and table."""
-    return "/".join([checkpoint_root(spark), "pledgeworks", *parts])
+    run = spark.conf.get(RUN_SETTING, None)
+    scope = ["pledgeworks", f"run={run}"] if run else ["pledgeworks"]
+    return "/".join([checkpoint_root(spark), *scope, *parts])
