@@ -9,6 +9,7 @@ them (predictions, leaderboards, the final ensemble) fit each model once.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -55,6 +56,8 @@ TREE_SPEC = TreeSpec(
     categorical=["main_category", "true_category", "country"])
 CP_GRID = [i * 0.001 / 99 for i in range(100)]
 TREE_RESAMPLES = 10
+# Resample trees fitted at the same time (concurrent Spark jobs).
+TREE_PARALLELISM = 4
 
 
 def _inputs(data_dir: str) -> list[str]:
@@ -363,19 +366,31 @@ def _oob_sse(t: NodeTable, oob: dict[int, tuple[float, float, float]], cp: float
     return sse, n
 
 
+def _resample_scores(spark: SparkSession, train: DataFrame, work: str, seed: int, b: int) -> np.ndarray:
+    """Out-of-bag RMSE of each ``cp`` for bootstrap resample ``b``."""
+    weighted = train.withColumn("_w", _poisson_weight("id", seed, b))
+    path = f"{work}/resample_{b}"
+    model = fit_tree(weighted.where(F.col("_w") > 0), TREE_SPEC, path, weight="_w")
+    nodes = read_nodes(spark, tree_stage_path(path, model))
+    oob = _leaf_stats(model, weighted.where(F.col("_w") == 0))
+    out = np.zeros(len(CP_GRID))
+    for i, cp in enumerate(CP_GRID):
+        sse, n = _oob_sse(nodes, oob, cp)
+        out[i] = math.sqrt(sse / n) if n > 0 else math.inf
+    return out
+
+
 def tune_tree(spark: SparkSession, train: DataFrame, work: str, resamples: int = TREE_RESAMPLES,
-              seed: int = SEED) -> list[tuple[float, float]]:
-    """Mean out-of-bag RMSE of each ``cp`` over bootstrap resamples (Poisson weights)."""
-    scores = np.zeros(len(CP_GRID))
-    for b in range(resamples):
-        weighted = train.withColumn("_w", _poisson_weight("id", seed, b))
-        path = f"{work}/resample_{b}"
-        model = fit_tree(weighted.where(F.col("_w") > 0), TREE_SPEC, path, weight="_w")
-        nodes = read_nodes(spark, tree_stage_path(path, model))
-        oob = _leaf_stats(model, weighted.where(F.col("_w") == 0))
-        for i, cp in enumerate(CP_GRID):
-            sse, n = _oob_sse(nodes, oob, cp)
-            scores[i] += math.sqrt(sse / n) if n > 0 else math.inf
+              seed: int = SEED, parallelism: int = TREE_PARALLELISM) -> list[tuple[float, float]]:
+    """Mean out-of-bag RMSE of each ``cp`` over bootstrap resamples (Poisson weights).
+
+    The resamples are independent fits, so up to ``parallelism`` of them run
+    as concurrent Spark jobs, as MLlib's cross-validator does; the result does
+    not depend on the order in which they finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        per_resample = list(pool.map(lambda b: _resample_scores(spark, train, work, seed, b), range(resamples)))
+    scores = np.sum(per_resample, axis=0)
     return [(float(cp), float(s / resamples)) for cp, s in zip(CP_GRID, scores)]
 
 
