@@ -30,11 +30,11 @@ def quantile_strata(df: DataFrame, value: str) -> Column:
     Strata are the intervals between consecutive distinct edges, closed on
     the right, the first closed on both sides. With the quartiles sorted,
     the stratum is the number of distinct edges below the value (the top
-    edge never is), and at least 1. Each edge is a scalar subquery, so no
-    join is needed to attach them.
+    edge never is), and at least 1. The five quartiles come back as one
+    small row and enter the expression as literals, so no join is needed.
     """
-    q = linear_quantiles(df, [], value, QUARTILES)
-    edges = [q.select(c).scalar() for c in ["q0", "q1", "q2", "q3"]]
+    q = linear_quantiles(df, [], value, QUARTILES).first()
+    edges = [q[c] for c in ["q0", "q1", "q2", "q3"]]
     x = F.col(value)
     below = F.lit(0)
     for i, e in enumerate(edges):
