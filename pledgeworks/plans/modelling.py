@@ -624,6 +624,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
             "feature", "level").agg(F.sum(F.col(LABEL) - F.lit(mu)).alias("s"))
         singles = singles.join(sums, ["feature", "level"])
         lam_of = {r["feature"]: r["lambda"] for r in screen}
+        unchosen = [f for f, lam in lam_of.items() if lam is None]
+        if unchosen:
+            # An error that keeps falling (a feature with no signal) never turns
+            # the walk within its 200 points; score such a model at its best point.
+            st, sv = _level_sums(train, mu), _level_sums(val, mu)
+            for f in unchosen:
+                lam_of[f] = single_feature_walk({k: v[:2] for k, v in st[f].items()}, sv[f]).best_seen
         lam_map = F.create_map(*[x for f, lam in lam_of.items() for x in (F.lit(f), F.lit(lam))])
         eff = singles.select("feature", "level", (F.col("s") / (F.col("n") + lam_map[F.col("feature")])).alias("b"))
         vlong = feature_levels(val, "id", FEATURES).join(val.select("id", LABEL), "id")
@@ -647,9 +654,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                           ((F.col("r16") + F.col("prediction") - F.col(LABEL)) / 2).alias("residual"),
                                           F.lit(None).cast("double").alias("lambda"))
         parts.append(ens)
-        res = parts[0]
+        union = parts[0]
         for p in parts[1:]:
-            res = res.unionByName(p)
+            union = union.unionByName(p)
+        # Written once: the scores below read the residuals several times.
+        res = _stage(spark, data_dir, "compare_residuals", lambda: union)
         lam_table = res.groupBy("model").agg(F.first("lambda", ignorenulls=True).alias("lambda"))
         return leaderboard(res.drop("lambda")).join(lam_table, "model")
     return _stage(spark, data_dir, "compare_models", build).select(

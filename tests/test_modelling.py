@@ -109,3 +109,21 @@ def test_rank_levels_orders_by_mean_then_level(spark):
     assert got[("cat", "a")] == (1, 1.0, 2) and got[("cat", "b")] == (1, 1.0, 3)
     assert got[("cat", "c")] == (2, 2.0, 4)
     assert got[("country", "US")] == (3, 1 / 3, 1) and got[("country", "GB")] == (2, 2.0, 2)
+
+
+def test_line_search_walk_and_choice():
+    from pledgeworks.operators.search import line_search
+
+    res = line_search(lambda lams: {x: (x - 3.3) ** 2 for x in lams})
+    visited = [x for x, _ in res.points]
+    assert visited == [0, 2, 4, 6, 5, 4, 3, 2, 2.5, 3, 3.5, 4, 3.75, 3.5, 3.25, 3, 3.125, 3.25, 3.375]
+    assert res.value == 3.25 and res.converged
+    assert all((x / 0.125).is_integer() for x in visited)
+
+
+def test_line_search_without_turn_keeps_best_point():
+    from pledgeworks.operators.search import line_search
+
+    res = line_search(lambda lams: {x: 1.0 / (1.0 + x * x) for x in lams})
+    assert not res.converged and res.value is None and len(res.points) == 200
+    assert res.best_seen == max(x for x, _ in res.points)
