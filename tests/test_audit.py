@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,keys", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference(spark, sf_dir, name, keys):
+def test_job_matches_sql(spark, sf_dir, name, keys):
     assert_same(getattr(A, name)(spark, sf_dir), getattr(S, name.upper() + "_SQL"), sf_dir, keys, rel=1e-9)
 
 

@@ -42,7 +42,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,keys", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, sf_dir, name, keys):
+def test_report_matches_sql(spark, sf_dir, name, keys):
     df = getattr(E, name)(spark, sf_dir)
     sql = getattr(S, name.upper() + "_SQL")
     assert_same(df, sql, sf_dir, keys, rel=1e-7)

@@ -6,7 +6,7 @@ from pledgeworks.plans.explore_sql import MEDIAN_CI_MAIN_CATEGORY_SQL
 from pledgeworks.plans.reference_sql import PREPARED_CTES
 
 
-def test_prepared_matches_reference(spark, sf_dir):
+def test_prepared_matches_sql(spark, sf_dir):
     df = prepared_campaigns(spark, sf_dir)
     assert_same(df, f"WITH {PREPARED_CTES} SELECT * FROM prepared", sf_dir, ["id"])
 

@@ -14,7 +14,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference(spark, sf_dir, job, sql, keys):
+def test_job_matches_sql(spark, sf_dir, job, sql, keys):
     assert_same(job(spark, sf_dir), sql, sf_dir, keys)
 
 
