@@ -17,8 +17,12 @@ from .stage import fingerprint
 from .tables import table_path
 
 
+# Layout version of the streams' state and logs; a new layout starts new checkpoints.
+LAYOUT = "v2"
+
+
 def _paths(spark: SparkSession, source: str, name: str) -> dict[str, str]:
-    root = work_path(spark, "streams", fingerprint(spark, [source]), name)
+    root = work_path(spark, "streams", LAYOUT, fingerprint(spark, [source]), name)
     return {"root": root, "checkpoint": f"{root}/checkpoint", "log": f"{root}/log",
             "launches": f"{root}/launches"}
 

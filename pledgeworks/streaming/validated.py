@@ -28,10 +28,11 @@ LAUNCH_COLUMNS = ["launch_day", "main_category", "n"]
 def id_versions(raw: DataFrame) -> DataFrame:
     """Per id: the number of distinct typed rows and one of them, dates parsed."""
     distinct = map_null_tokens(raw, STRING_COLUMNS).select(*RAW_COLUMNS).dropDuplicates()
-    typed = distinct.withColumns({"launched": parse_timestamp_ntz("launched"), "deadline": parse_date("deadline")})
+    typed = distinct.withColumns({"launched_text": F.col("launched"), "deadline_text": F.col("deadline"),
+                                  "launched": parse_timestamp_ntz("launched"), "deadline": parse_date("deadline")})
     return typed.groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.any_value(F.struct(*[c for c in RAW_COLUMNS if c != "id"])).alias("_row"),
+        F.any_value(F.struct(*[c for c in typed.columns if c != "id"])).alias("_row"),
     ).select("id", "versions", "_row.*")
 
 
@@ -91,13 +92,15 @@ def read_validated(spark: SparkSession, ids_log: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, ids_log: str) -> DataFrame:
-    """Ids that are out of the result, with the reason and the number of distinct rows."""
+    """Ids that are out of the result: one of their rows with the dates as delivered, the
+    reason and the number of distinct rows the id carries."""
     current = changelog.latest(changelog.read_log(spark, ids_log), ["id"])
     reason = (F.when(F.col("versions") > 1, F.lit("conflicting_id"))
               .when(F.col("launched").isNull() & F.col("deadline").isNull(), F.lit("bad_launched_and_deadline"))
               .when(F.col("launched").isNull(), F.lit("bad_launched"))
               .otherwise(F.lit("bad_deadline")))
-    return current.where(~_is_valid()).select(*RAW_COLUMNS, "versions", reason.alias("reason"))
+    as_text = [F.col(f"{c}_text").alias(c) if c in ("launched", "deadline") else F.col(c) for c in RAW_COLUMNS]
+    return current.where(~_is_valid()).select(*as_text, "versions", reason.alias("reason"))
 
 
 def read_daily_launches(spark: SparkSession, launches_log: str) -> DataFrame:
