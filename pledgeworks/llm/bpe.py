@@ -26,9 +26,9 @@ from .tables import text_slices
 #: How byte-level vocabularies cut a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that are encoded together: the more, the more prefixes are shared.
-BATCH = 8 << 20
+BATCH = 4 << 20
 #: Encoded words that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -66,7 +66,7 @@ class Vocabulary:
         self.begun = {token[:n] for token in self.spelling for n in range(1, len(token) + 1)}
         self.pattern = regex.compile(PATTERN)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}  # by both pieces in one number, -1 before a piece alone
         self.words: dict[str, bytes] = {}
 
     def _edge(self, piece: int, side: int) -> list[int]:
@@ -94,18 +94,18 @@ class Vocabulary:
 
     def follows(self, a: int, b: int) -> bool:
         """Whether ``a, b`` is the encoding of their joined bytes."""
-        self.neighbours[a, b] = known = self._apart(a, b, len(self.spelling))
+        self.neighbours[a << 32 | b] = known = self._apart(a, b, len(self.spelling))
         return known
 
     def alone(self, piece: int) -> bool:
         """Whether the encoding of a piece's bytes is the piece: its halves' are, and they stay apart until merged."""
-        known = self.neighbours.get((-1, piece))
+        known = self.neighbours.get(-1 << 32 | piece)
         if known is None:
             known = piece < 256
             if not known:
                 a, b = self.halves[piece]
                 known = self.alone(a) and self.alone(b) and self._apart(a, b, piece)
-            self.neighbours[-1, piece] = known
+            self.neighbours[-1 << 32 | piece] = known
         return known
 
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
@@ -129,7 +129,7 @@ class Vocabulary:
                     piece = find(word[start:end])
                     if piece is not None:
                         before = last[start - 1] if start else -1
-                        fits = known.get((before, piece))
+                        fits = known.get(before << 32 | piece)
                         if fits or fits is None and (self.follows(before, piece) if start else self.alone(piece)):
                             last.append(piece)
                             break
