@@ -134,14 +134,15 @@ def mask_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     order = Window.partitionBy("id").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
     spans = find_spans(docs, id_col, text_col).withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(order), F.lit(0))))
-    masks = saved(spans.where("end > start").groupBy(F.col("id").alias("__id")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("__spans")), "masks")
-    text, before = F.col(text_col), F.concat(F.array(F.lit(0).cast("bigint")), F.transform("__spans", lambda s: s.end))
-    kept = F.transform("__spans", lambda s, i: F.concat(
+    masks = saved(spans.where("end > start").groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("spans")), "masks")
+    doc = lambda name: F.col("doc").getField(name)  # whatever the columns are called
+    text, before = doc(text_col), F.concat(F.array(F.lit(0).cast("bigint")), F.transform("spans", lambda s: s.end))
+    kept = F.transform("spans", lambda s, i: F.concat(
         F.substring(text, (F.get(before, i) + 1).cast("int"), (s.start - F.get(before, i)).cast("int")), F.lit("["), F.upper(s.kind), F.lit("]")))
     rest = F.substring(text, (F.element_at(before, -1) + 1).cast("int"), F.length(text))
-    masked = F.when(F.col("__spans").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
+    masked = F.when(F.col("spans").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
     # Only texts that may hold something meet the spans, so the others are not shuffled.
-    holds = F.coalesce(text.rlike(ANY), F.lit(False))
-    met = docs.where(holds).join(masks, F.col(id_col) == F.col("__id"), "left").withColumn(text_col, masked)
-    return docs.where(~holds).unionByName(met.select(*docs.columns))
+    holds = F.coalesce(F.col(text_col).rlike(ANY), F.lit(False))
+    met = docs.where(holds).select(F.struct("*").alias("doc")).join(masks, doc(id_col) == F.col("id"), "left")
+    return docs.where(~holds).unionByName(met.select(*[(masked if c == text_col else doc(c)).alias(c) for c in docs.columns]))
