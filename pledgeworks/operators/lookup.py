@@ -26,10 +26,10 @@ def repair_by_lookup(df: DataFrame, target: str, sentinel: str, key: str,
     """Replace ``target == sentinel`` by the lookup's value for the row's ``key``.
 
     The lookup has one row per key and grows only with the number of keys
-    (currencies here), so Spark may broadcast it; rows without an answer keep
+    (currencies here), so it is broadcast: most rows may share one; rows without an answer keep
     the sentinel.
     """
-    joined = df.join(lookup.select(key, looked_up), key, "left")
+    joined = df.join(F.broadcast(lookup.select(key, looked_up)), key, "left")
     return joined.withColumn(
         target,
         F.when((F.col(target) == sentinel) & F.col(looked_up).isNotNull(), F.col(looked_up))

@@ -12,19 +12,19 @@ from ..operators.lookup import convert_by_month
 from ..operators.quality import key_check, null_profile as null_profile_of, rule_report
 from ..operators.quality import table_shape as shape_of
 from ..operators.quantiles import linear_quantiles
-from ..session import work_path
 from ..sources.campaigns import (NULL_TOKENS, RAW_COLUMNS, STRING_COLUMNS, map_null_tokens, parse_date,
                                  parse_timestamp_ntz)
 from ..sources.snapshot import write_table
 from ..sources.updates import read_updates
 from .prepare import country_lookup, ingested_stage, prepared_campaigns, row_rules
+from .stage import output_path
 from .tables import (EPOCH_DAY, SENTINEL_COUNTRY, ingested, raw_campaigns, rates, table_path)
 
 
 def ingest_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed campaigns, one row per valid id; writes the table and its quarantine."""
     campaigns, bad = ingested(spark, data_dir)
-    out = work_path(spark, "ingest_campaigns")
+    out = output_path(spark, [table_path(data_dir, "campaigns")], "ingest_campaigns")
     write_table(campaigns, f"{out}/campaigns")
     write_table(bad, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/campaigns")
@@ -32,7 +32,7 @@ def ingest_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long ``(month, currency, rate)`` table; writes it for the conversion jobs."""
-    out = work_path(spark, "load_rates")
+    out = output_path(spark, [table_path(data_dir, "fx_rates")], "load_rates")
     write_table(rates(spark, data_dir), out)
     return spark.read.parquet(out)
 
@@ -228,7 +228,7 @@ def audit_table(raw: DataFrame) -> DataFrame:
 
 def audit_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity report of the export; always written, whatever it finds."""
-    out = work_path(spark, "audit_campaigns")
+    out = output_path(spark, [table_path(data_dir, "campaigns")], "audit_campaigns")
     write_table(audit_table(raw_campaigns(spark, data_dir)), out)
     return spark.read.parquet(out)
 

@@ -19,8 +19,10 @@ from ..operators.intervals import approx_median_ci, binomial_ranks, median_ci, m
 from ..operators.joins import join_null_safe
 from ..operators.quantiles import exact_median, linear_quantiles
 from ..operators.ranks import row_ranks, top_n_with_ties
+from ..sources.snapshot import snapshot
 from .prepare import kept_rows, prepared_campaigns
-from .tables import ingested, rates
+from .stage import output_path
+from .tables import ingested, rates, table_path
 
 MONEY = ["goal_usd", "pledged_usd"]
 
@@ -94,8 +96,9 @@ def segment_profile_table(prepared: DataFrame, approximate: bool = False) -> Dat
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts by outcome and median goal and pledge with intervals, per dimension level."""
-    return segment_profile_table(prepared_campaigns(spark, data_dir))
+    """Counts by outcome and median goal and pledge with intervals, per dimension level; writes the table."""
+    inputs = [table_path(data_dir, "campaigns"), table_path(data_dir, "fx_rates")]
+    return snapshot(spark, segment_profile_table(prepared_campaigns(spark, data_dir)), output_path(spark, inputs, "segment_profile"))
 
 
 def approx_median_ci_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,11 @@ from ..operators.quantiles import exact_median
 from ..operators.ranks import rank_levels as order_levels
 from ..operators.search import line_search
 from ..operators.splitting import cover_levels as cover, feature_levels, stratified_split as split_by_strata
-from ..operators.tree import (NodeTable, TreeSpec, fit_tree, leaf_ancestor, leaf_rows, prune, prune_summary,
-                              read_nodes, tree_stage_path)
-from ..session import work_path
-from ..sources.snapshot import write_table
+from ..operators.tree import (NodeTable, TreeSpec, fit_tree, grown_leaves, leaf_ancestor, leaf_rows, prune, prune_summary,
+                              read_nodes, splits, tree_stage_path)
+from ..sources.snapshot import snapshot, write_table
 from .prepare import prepared_campaigns
-from .stage import _exists, fingerprint, stage_table
+from .stage import _exists, output_path, stage_path, stage_table
 from .tables import table_path
 
 MODEL_COLUMNS = ["id", "name_nb_char", "name_nb_word", "name_spec_char", "name_lcase", "main_category",
@@ -55,7 +54,7 @@ TREE_SPEC = TreeSpec(
              "start_day", "end_day", "start_month", "end_month", "goal_usd"],
     categorical=["main_category", "true_category", "country"])
 CP_GRID = [i * 0.001 / 99 for i in range(100)]
-TREE_RESAMPLES = 10
+TREE_RESAMPLES = 25
 # Resample trees fitted at the same time (concurrent Spark jobs).
 TREE_PARALLELISM = 4
 
@@ -69,7 +68,11 @@ def _stage(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
 
 
 def _stage_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return work_path(spark, "stage", fingerprint(spark, _inputs(data_dir)), name)
+    return stage_path(spark, _inputs(data_dir), name)
+
+
+def _output(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_path(spark, _inputs(data_dir), name)
 
 
 # ---------------------------------------------------------------- tables and splits
@@ -87,7 +90,7 @@ def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the modelling snapshot and return it as reloaded from disk."""
-    out = work_path(spark, "modelling_table")
+    out = _output(spark, data_dir, "modelling_table")
     write_table(modelling_rows(spark, data_dir), out)
     return spark.read.parquet(out)
 
@@ -141,7 +144,7 @@ def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.sum(F.when(F.col("split") != "test", F.col("count")))).alias("test_to_train"),
         F.try_divide(F.sum(F.when(F.col("split") == "validation", F.col("count"))),
                      F.sum(F.when(F.col("split") == "train", F.col("count")))).alias("validation_to_train"))
-    write_table(ratios, work_path(spark, "nested_split", "ratios"))
+    write_table(ratios, _output(spark, data_dir, "nested_split/ratios"))
     return inner
 
 
@@ -267,9 +270,10 @@ def inner_walk(spark: SparkSession, data_dir: str, steps: int = 16) -> DataFrame
                        lambda: _rows_of(spark, data_dir, split, "validation"), steps)
 
 
-def chosen_lambda(walk: DataFrame) -> float | None:
-    row = walk.where(F.col("chosen")).select("lambda").first()
-    return None if row is None else float(row[0])
+def chosen_lambda(walk: DataFrame) -> float:
+    """The walk's choice; if it never turned within its points, the best point it saw."""
+    best = walk.where("rmse is not null").orderBy(F.desc("chosen"), "rmse", "iteration").select("lambda").first()
+    return float(best[0])
 
 
 def tune_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,7 +416,7 @@ class FittedTree:
     def predict(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
         """``id, leaf`` (pruned node id) and ``prediction`` for each row."""
         grown = leaf_rows(self.model, rows, TREE_SPEC, ["id"])
-        mapped = grown.join(F.broadcast(self.leaf_table(spark)), "leaf")
+        mapped = grown.join(self.leaf_table(spark), "leaf")
         return mapped.select("id", F.col("node").cast("int").alias("leaf"), "prediction")
 
 
@@ -453,20 +457,19 @@ def _grown_outer(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Nod
     return model, read_nodes(spark, tree_stage_path(path, model))
 
 
+def split_rule(t: NodeTable, i: int) -> tuple[str, str]:
+    """The feature of a split, and which rows go left."""
+    name, to = TREE_SPEC.feature_names[int(t.feature[i])], t.threshold[i]
+    return name, f"{name} <= {to[0]!r}" if name in TREE_SPEC.numeric else f"{name} in {sorted(to)!r}"
+
+
 def regression_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grown least-squares tree on the outer training rows, as a node table."""
-    model, t = _grown_outer(spark, data_dir)
-    names = TREE_SPEC.feature_names
-    rows = []
-    for i in range(t.size):
-        leaf = t.left[i] < 0
-        feat = None if leaf else names[int(t.feature[i])]
-        rule = None
-        if not leaf:
-            thr = t.threshold[i]
-            rule = f"{feat} <= {thr[0]!r}" if feat in TREE_SPEC.numeric else f"{feat} in {sorted(thr)!r}"
-        rows.append((i, None if leaf else int(t.left[i]), None if leaf else int(t.right[i]), bool(leaf), feat,
-                     rule, float(t.n[i]), float(t.s[i] / t.n[i]), float(t.sse()[i])))
+    """The least-squares tree on the outer training rows, as a node table: 20 rows to split, 7 in a leaf."""
+    _, t = _grown_outer(spark, data_dir)
+    leaves, sse = grown_leaves(t, TREE_SPEC.min_split), t.sse()
+    node = lambda i: (float(t.n[i]), float(t.s[i] / t.n[i]), float(sse[i]))
+    rows = [(i, int(t.left[i]), int(t.right[i]), False, *split_rule(t, i), *node(i)) for i in splits(t, leaves)]
+    rows += [(i, None, None, True, None, None, *node(i)) for i in leaves.tolist()]
     return spark.createDataFrame(rows, "node int, left int, right int, is_leaf boolean, feature string, "
                                        "rule string, n double, prediction double, sse double")
 
@@ -492,29 +495,18 @@ def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per predictor of the tuned tree: splits kept, SSE reduction and share of it."""
+    """Per predictor of the tuned tree: its split rules by what they gain, and its share of all gains."""
     tree = outer_tree(spark, data_dir)
-    t, names = tree.nodes, TREE_SPEC.feature_names
-    keep = np.zeros(t.size, dtype=bool)
-    stack = [0]
-    leaves = set(int(x) for x in tree.leaves)
-    while stack:
-        i = stack.pop()
-        keep[i] = True
-        if i not in leaves and t.left[i] >= 0:
-            stack += [int(t.left[i]), int(t.right[i])]
-    sse = t.sse()
-    gains: dict[str, list[float]] = {}
-    for i in np.where(keep)[0]:
-        if int(i) in leaves:
-            continue
-        g = sse[i] - sse[t.left[i]] - sse[t.right[i]]
-        gains.setdefault(names[int(t.feature[i])], []).append(float(g))
-    total = sum(sum(v) for v in gains.values()) or 1.0
-    rows = sorted(((f, len(v), sum(v), sum(v) / total) for f, v in gains.items()), key=lambda r: -r[2])
-    out = [(f, n, g, s, i + 1, len(leaves), tree.cp) for i, (f, n, g, s) in enumerate(rows)]
-    return spark.createDataFrame(out, "feature string, n_splits int, sse_reduction double, importance double, "
-                                      "rank int, n_leaves int, cp double")
+    t, sse, gains = tree.nodes, tree.nodes.sse(), {}
+    for i in splits(t, tree.leaves):
+        name, rule = split_rule(t, i)
+        gains.setdefault(name, []).append((float(sse[i] - sse[t.left[i]] - sse[t.right[i]]), i, rule))
+    sums = {name: sum(g for g, _, _ in found) for name, found in gains.items()}
+    rows = [(name, len(gains[name]), sums[name], sums[name] / (sum(sums.values()) or 1.0), place, len(tree.leaves), tree.cp,
+             [{"node": i, "rule": rule, "sse_reduction": g} for g, i, rule in sorted(gains[name], reverse=True)])
+            for place, name in enumerate(sorted(sums, key=lambda n: (-sums[n], n)), 1)]
+    return spark.createDataFrame(rows, "feature string, n_splits int, sse_reduction double, importance double, rank int, n_leaves int, "
+                                       "cp double, splits array<struct<node: int, rule: string, sse_reduction: double>>")
 
 
 # ---------------------------------------------------------------- evaluation
@@ -581,8 +573,11 @@ def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ensembles
 
 def _effects_predictions(spark: SparkSession, data_dir: str, train: DataFrame, rows: DataFrame, lam: float,
-                         steps: int = 16) -> DataFrame:
+                         steps: int = 16, save: str | None = None) -> DataFrame:
+    """Predictions of the effects model fitted on ``train``; its level effects are written as output ``save``."""
     fit = fit_effects(train, FEATURES[:steps], LABEL, [lam])
+    if save:
+        write_table(fit.effects_long(spark, 0), _output(spark, data_dir, save))
     return predict_effects(fit, rows.select("id", LABEL, *FEATURES[:steps]), steps, "p").select(
         "id", LABEL, F.col("p_0").alias("pred"))
 
@@ -591,8 +586,7 @@ def ensemble_table(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         split = outer_split(spark, data_dir)
         train, test = _rows_of(spark, data_dir, split, "train"), _rows_of(spark, data_dir, split, "test")
-        lam = chosen_lambda(outer_walk(spark, data_dir))
-        eff = _effects_predictions(spark, data_dir, train, test, FIXED_LAMBDA if lam is None else lam)
+        eff = _effects_predictions(spark, data_dir, train, test, chosen_lambda(outer_walk(spark, data_dir)))
         tree = outer_tree(spark, data_dir).predict(spark, test).select("id", F.col("prediction").alias("pred_tree"))
         out = eff.join(tree, "id", "left").select(
             "id", F.col("pred").alias("pred_16"), "pred_tree",
@@ -633,17 +627,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
                 lam_of[f] = single_feature_walk({k: v[:2] for k, v in st[f].items()}, sv[f]).best_seen
         lam_map = F.create_map(*[x for f, lam in lam_of.items() for x in (F.lit(f), F.lit(lam))])
         eff = singles.select("feature", "level", (F.col("s") / (F.col("n") + lam_map[F.col("feature")])).alias("b"))
+        eff = snapshot(spark, eff, _output(spark, data_dir, "compare_models/single_effects"))
         vlong = feature_levels(val, "id", FEATURES).join(val.select("id", LABEL), "id")
-        single_res = vlong.join(F.broadcast(eff), ["feature", "level"], "left").select(
+        single_res = vlong.join(eff, ["feature", "level"], "left").select(
             "id", F.concat(F.lit("effect_"), F.col("feature")).alias("model"),
             (F.lit(mu) + F.col("b") - F.col(LABEL)).alias("residual"),
             lam_map[F.col("feature")].alias("lambda"))
         parts.append(single_res)
         lams = {}
         for steps in (8, 16):
-            lam = chosen_lambda(inner_walk(spark, data_dir, steps))
-            lams[steps] = FIXED_LAMBDA if lam is None else lam
-            p = _effects_predictions(spark, data_dir, train, val, lams[steps], steps)
+            lams[steps] = chosen_lambda(inner_walk(spark, data_dir, steps))
+            p = _effects_predictions(spark, data_dir, train, val, lams[steps], steps, save=f"compare_models/effects_{steps}")
             parts.append(p.select("id", F.lit(f"effects_{steps}").alias("model"),
                                   (F.col("pred") - F.col(LABEL)).alias("residual"), F.lit(lams[steps]).alias("lambda")))
         tree = inner_tree(spark, data_dir).predict(spark, val).join(val.select("id", LABEL), "id")
@@ -671,11 +665,10 @@ def final_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
         split = outer_split(spark, data_dir)
         train, test = _rows_of(spark, data_dir, split, "train"), _rows_of(spark, data_dir, split, "test")
         lam = chosen_lambda(inner_walk(spark, data_dir, 16))
-        lam = FIXED_LAMBDA if lam is None else lam
-        eff = _effects_predictions(spark, data_dir, train, test, lam).select("id", LABEL, F.col("pred").alias("e"))
+        eff = _effects_predictions(spark, data_dir, train, test, lam, save="final_ensemble/effects").select("id", LABEL, F.col("pred").alias("e"))
         tree = outer_tree(spark, data_dir).predict(spark, test).select("id", F.col("prediction").alias("t"))
         both = eff.join(tree, "id", "left")
-        write_table(both, work_path(spark, "final_ensemble", "test_predictions"))
+        write_table(both, _output(spark, data_dir, "final_ensemble/test_predictions"))
         long = both.select("id", F.explode(F.array(
             F.struct(F.lit("effects_16").alias("model"), (F.col("e") - F.col(LABEL)).alias("residual")),
             F.struct(F.lit("tree").alias("model"), (F.col("t") - F.col(LABEL)).alias("residual")),

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from ..functions.calendar import calendar_features
 from ..functions.text import name_features
 from ..operators.lookup import convert_by_month, repair_by_lookup, unique_lookup
-from ..session import work_path
 from ..sources.campaigns import RAW_COLUMNS
 from ..sources.snapshot import write_table
-from .stage import stage_table
+from .stage import output_path, stage_table
 from .tables import EPOCH_DAY, EXPORT_DAY, SENTINEL_COUNTRY, ingested, rates, table_path
 
 PREPARED_COLUMNS = [
@@ -151,4 +150,5 @@ def run_prepare(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 def prepare_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared table, written to the shared work folder and read back."""
-    return run_prepare(spark, data_dir, work_path(spark, "prepare_campaigns"))
+    return run_prepare(spark, data_dir, output_path(
+        spark, [table_path(data_dir, "campaigns"), table_path(data_dir, "fx_rates")], "prepare_campaigns"))

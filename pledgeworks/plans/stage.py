@@ -18,6 +18,10 @@ from ..session import work_path
 from ..sources.snapshot import write_table
 
 
+# Layout version of all stage tables and outputs; raise it when a job's result changes, and old ones are no longer read.
+LAYOUT = "v3"
+
+
 def _fs_fingerprint(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,10 +49,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stage_path(spark: SparkSession, inputs: list[str], name: str) -> str:
+    """Where stage ``name`` of these inputs lies."""
+    return work_path(spark, "stage", LAYOUT, fingerprint(spark, inputs), name)
+
+
+def output_path(spark: SparkSession, inputs: list[str], name: str) -> str:
+    """Where a job's saved output lies: apart for each version of its inputs, so two data folders never share one."""
+    return work_path(spark, "output", LAYOUT, fingerprint(spark, inputs), name)
+
+
 def stage_table(spark: SparkSession, name: str, inputs: list[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
     """Read stage ``name`` for these inputs, building and writing it first if needed."""
-    path = work_path(spark, "stage", fingerprint(spark, inputs), name)
+    path = stage_path(spark, inputs, name)
     if not _exists(spark, path):
         write_table(build(), path)
     return spark.read.parquet(path)

@@ -3,26 +3,32 @@
 Each job streams the table's files with an ``availableNow`` trigger, so one
 call processes everything that has arrived and stops; calling it again
 restarts from the checkpoint and only processes new files. Checkpoints and
-result change logs live below the shared working folder, keyed by the
-input's fingerprint.
+result change logs live below the shared working folder, keyed by where
+the table's folder lies, so files that arrive later continue the same stream.
+A table stored as one file has no later files: if that file changes, it is a new
+source.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
 from ..streaming import states, validated
+from ..streaming.files import is_folder
 from .stage import fingerprint
 from .tables import table_path
 
 
 # Layout version of the streams' state and logs; a new layout starts new checkpoints.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def _paths(spark: SparkSession, source: str, name: str) -> dict[str, str]:
-    root = work_path(spark, "streams", LAYOUT, fingerprint(spark, [source]), name)
+    key = hashlib.sha256(source.encode()).hexdigest()[:16] if is_folder(spark, source) else fingerprint(spark, [source])
+    root = work_path(spark, "streams", LAYOUT, key, name)
     return {"root": root, "checkpoint": f"{root}/checkpoint", "log": f"{root}/log",
             "launches": f"{root}/launches"}
 

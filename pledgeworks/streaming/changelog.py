@@ -31,8 +31,10 @@ def has_log(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The log's rows; with ``schema`` (all but the batch id) also while no batch has written any."""
+    reader = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint") if schema else spark.read
+    return reader.parquet(path)
 
 
 def latest(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +25,7 @@ def file_stream(spark: SparkSession, schema: T.StructType, path: str,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     folder, name = posixpath.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)

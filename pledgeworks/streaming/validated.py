@@ -23,6 +23,7 @@ from .files import file_stream
 
 EPOCH_DAY = "1970-01-01"
 LAUNCH_COLUMNS = ["launch_day", "main_category", "n"]
+LAUNCH_SCHEMA = "launch_day date, main_category string, n bigint"
 
 
 def id_versions(raw: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def _update_launches(spark: SparkSession, batch_id: int, ids_log: str, launches_
     keys = ["launch_day", "main_category"]
     if changelog.has_log(spark, launches_log):
         old = changelog.latest(
-            changelog.read_log(spark, launches_log).where(F.col(changelog.BATCH_COLUMN) < batch_id), keys)
+            changelog.read_log(spark, launches_log, LAUNCH_SCHEMA).where(F.col(changelog.BATCH_COLUMN) < batch_id), keys)
         counts = (deltas.join(old, [deltas[k].eqNullSafe(old[k]) for k in keys], "left")
                   .select(*[deltas[k] for k in keys], (F.coalesce(old["n"], F.lit(0)) + deltas["d"]).alias("n")))
     else:
@@ -105,5 +106,5 @@ def read_quarantine(spark: SparkSession, ids_log: str) -> DataFrame:
 
 def read_daily_launches(spark: SparkSession, launches_log: str) -> DataFrame:
     """Launch counts per day and main category, days with at least one launch."""
-    current = changelog.latest(changelog.read_log(spark, launches_log), ["launch_day", "main_category"])
+    current = changelog.latest(changelog.read_log(spark, launches_log, LAUNCH_SCHEMA), ["launch_day", "main_category"])
     return current.where(F.col("n") > 0).select(*LAUNCH_COLUMNS)
