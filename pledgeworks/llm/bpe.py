@@ -26,9 +26,9 @@ from .tables import text_slices
 #: How byte-level vocabularies cut a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that are encoded together: the more, the more prefixes are shared.
-BATCH = 4 << 20
+BATCH = 2 << 20
 #: Encoded words that a worker remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
