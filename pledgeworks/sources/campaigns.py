@@ -41,9 +41,12 @@ def read_campaigns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_campaigns_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the export from a CSV file with a header, under the same schema."""
-    return (spark.read.schema(RAW_SCHEMA)
-            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    """Read the export from CSV files with a header, under the same schema.
+
+    Names may hold quotes (doubled), backslashes, line breaks and outer blanks. Because of the
+    line breaks a file is read by one task, so large deliveries should come in many files.
+    """
+    return (spark.read.schema(RAW_SCHEMA).options(header=True, quote='"', escape='"', multiLine=True, lineSep="\n", mode="FAILFAST")
             .csv(path))
 
 

@@ -15,7 +15,7 @@ def read_rate_sheet(spark: SparkSession, path: str) -> DataFrame:
 def read_rate_sheet_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """The sheet from its spreadsheet CSV export; empty unnamed columns are dropped."""
     df = spark.read.option("header", True).option("sep", sep).csv(path)
-    keep = [c for c in df.columns if c and not c.startswith("_c")]
+    keep = [c for c in df.columns if c.strip() and not c.startswith("_c")]
     df = df.select(*keep)
     date_col = keep[0]
     return df.select(
