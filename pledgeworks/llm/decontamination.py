@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import saved, text_buffers, text_slices
+from .tables import keyed, saved, text_buffers, text_slices, without
 from .words import Words, find_words, folding, grams
 
 #: Words are runs of digits, letters a-z and characters outside ASCII.
@@ -157,14 +157,15 @@ def covered_words(leaks: DataFrame) -> DataFrame:
 def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: its words, those in benchmark passages, and a digest of the items found.
 
-    ``items_sha256`` is of the item ids as strings, sorted and joined by commas.
+    ``items_sha256`` is of the item ids as strings, sorted and joined by commas. Rows that repeat
+    an id each return a row for their own text.
     """
-    texts, leaks = find_leaks(docs, benchmark)
+    texts, leaks = find_leaks(keyed(docs, "doc_id", "text"), benchmark, "row")
     leaks = saved(leaks, "leaks")
     items = leaks.groupBy("id").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
     found = covered_words(leaks).join(items, "id")
-    return (texts.groupBy("id").agg(F.sum("n_words").alias("n_words")).join(found, "id", "left")
-            .select(F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+    return (texts.join(found, "id", "left")
+            .select(F.col("id.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_items"),
                     F.sha2(F.concat_ws(",", F.coalesce("items", F.array().cast("array<string>"))), 256).alias("items_sha256"),
                     (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated")))
@@ -172,6 +173,6 @@ def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that repeat no benchmark window, with all their columns."""
-    leaks = find_leaks(docs, benchmark, id_col, text_col)[1]
-    leaking = saved(leaks.select("id").distinct(), "leaking")
-    return docs.join(leaking.withColumnRenamed("id", id_col), id_col, "left_anti").select(*docs.columns)
+    leaks = find_leaks(keyed(docs, id_col, text_col), benchmark, "row")[1]
+    leaking = saved(leaks.select(F.col("id").alias("row")).distinct(), "leaking")
+    return without(docs, leaking, id_col, text_col)

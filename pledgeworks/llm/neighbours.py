@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import saved
+
 #: Vectors in a block of candidates and of queries, on average.
 CANDIDATES, QUERIES = 65536, 16384
 #: Rows multiplied at once inside a tile.
@@ -74,13 +76,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id"
 
     Ties go to the smaller id. ``is_query`` picks the queries among the rows. Vectors that are
     null, empty or zero, or hold null or non-finite parts, take no part; vectors
-    are compared with those of their own length. A row that repeats an id is another candidate, but never its own
-    query's. No other column is read.
+    are compared with those of their own length. Rows that repeat id and vector count once; other rows that repeat an
+    id are further candidates, but never their own query's. No other column is read.
     """
     parts = F.col("vector")
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(parts, lambda x: x != 0)
     rows = (vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
-            .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & sound).withColumn("width", F.size("vector")))
+            .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & sound).withColumn("width", F.size("vector"))
+            .dropDuplicates(["id", "vector"]))
+    rows = saved(rows, "vectors")
     n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     c_blocks, q_blocks = -(-n // CANDIDATES) or 1, -(-asking // QUERIES) or 1
     numbers = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import saved
+from .tables import keyed, row_key, saved
 
 #: Forms of the base kinds, in the order in which kinds are listed. They match what plain greedy patterns match, but
 #: never give back characters, so long runs cost no more than their length.
@@ -115,25 +115,27 @@ def span_report(docs: DataFrame) -> DataFrame:
     """Per document the number of spans of each base kind, and its spans as ``kind:start:end``.
 
     Spans go by start, then kind as in ``KINDS``; ``base_sha256`` is the digest of those of fixed forms.
+    Rows that repeat an id each return a row for their own text.
     """
     number = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     span = F.struct("start", number.alias("number"), F.concat_ws(":", "kind", "start", "end").alias("name"))
     listed = lambda c: F.array_join(F.transform(F.array_sort(c), lambda s: s.getField("name")), ",")
-    spans = saved(find_spans(docs), "spans").groupBy("id").agg(
+    spans = saved(find_spans(keyed(docs, "doc_id", "text"), "row"), "spans").groupBy("id").agg(
         *[F.count_if(F.col("base") & (F.col("kind") == k)).alias(f"n_{k}") for k in FORMS],
         listed(F.collect_list(F.when(F.col("base"), span))).alias("base_spans"), listed(F.collect_list(span)).alias("spans"))
-    return docs.select(F.col("doc_id").alias("id")).join(spans, "id", "left").select(
-        F.col("id").alias("doc_id"), *[F.coalesce(f"n_{k}", F.lit(0)).cast("bigint").alias(f"n_{k}") for k in FORMS],
+    return docs.select(row_key(F.col("doc_id"), F.col("text")).alias("id")).join(spans, "id", "left").select(
+        F.col("id.id").alias("doc_id"), *[F.coalesce(f"n_{k}", F.lit(0)).cast("bigint").alias(f"n_{k}") for k in FORMS],
         F.sha2(F.coalesce("base_spans", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))
 
 
 def mask_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All documents, with every span of personal data replaced by its kind in brackets, like ``[EMAIL]``.
 
-    Where spans overlap, each character is replaced once. Other columns stay as they are.
+    Where spans overlap, each character is replaced once. Rows that share an id, or have none, are each
+    masked by their own text. Other columns stay as they are.
     """
     order = Window.partitionBy("id").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
-    spans = find_spans(docs, id_col, text_col).withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(order), F.lit(0))))
+    spans = find_spans(keyed(docs, id_col, text_col), "row").withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(order), F.lit(0))))
     masks = saved(spans.where("end > start").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("spans")), "masks")
     doc = lambda name: F.col("doc").getField(name)  # whatever the columns are called
@@ -144,5 +146,5 @@ def mask_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     masked = F.when(F.col("spans").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
     # Only texts that may hold something meet the spans, so the others are not shuffled.
     holds = F.coalesce(F.col(text_col).rlike(ANY), F.lit(False))
-    met = docs.where(holds).select(F.struct("*").alias("doc")).join(masks, doc(id_col) == F.col("id"), "left")
+    met = docs.where(holds).select(F.struct("*").alias("doc")).join(masks, row_key(doc(id_col), text) == F.col("id"), "left")
     return docs.where(~holds).unionByName(met.select(*[(masked if c == text_col else doc(c)).alias(c) for c in docs.columns]))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import saved, text_buffers, text_slices
+from .tables import keyed, saved, text_buffers, text_slices, without
 from .words import find_words, folding
 
 #: Random features, the kernel's width in standard deviations, and the ridge.
@@ -166,23 +166,25 @@ def held_out(doc_id):
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``id, score`` of every document, learnt from ``labels`` (``doc_id, quality``) that are not held out.
+    """``row, score`` of every document, learnt from ``labels`` (``doc_id, quality``) that are not held out.
 
-    Null and empty texts get the score of a text without words. Rows that repeat an id each
-    return a row. Only the texts are scored; ids choose the rows to learn from, and nothing else.
+    ``row`` holds the document's ``id`` beside a hash of its text. Null and empty texts get the score of a text without
+    words. Rows that repeat an id each return a row with their own text's score. Only the texts are
+    scored; ids choose the rows to learn from, and nothing else.
     """
-    measured = saved(measure(docs), "statistics")
+    measured = saved(measure(keyed(docs, "doc_id", "text"), "row"), "statistics")
     known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    return score(measured, fit(measured.join(known, "id")))
+    model = fit(measured.select("id.id", "statistics").join(known, "id"))
+    return score(measured, model).withColumnRenamed("id", "row")
 
 
 def quality_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Every document's score, and 1 where it reaches the threshold."""
+    """Every document's score, and 1 where it reaches the threshold. A null id is never held out."""
     return score_documents(docs, labels).select(
-        F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+        F.col("row.id").alias("doc_id"), F.coalesce(held_out(F.col("row.id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns."""
-    poor = saved(score_documents(docs, labels).where(F.col("score") < threshold).select(F.col("id").alias("doc_id")), "poor")
-    return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
+    poor = saved(score_documents(docs, labels).where(F.col("score") < threshold).select("row"), "poor")
+    return without(docs, poor, "doc_id", "text")

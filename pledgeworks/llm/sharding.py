@@ -32,7 +32,7 @@ def _boundaries(rows: DataFrame, value: str, size: str, total: int, ranges: int,
     chance = F.pmod(F.xxhash64("id", value, F.lit("draw")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     picked = (rows.select(value, (F.col(size) * F.lit(float(drawn)) / F.lit(float(total))).alias("share"), chance.alias("chance"))
               .where("chance < share").select(value, F.greatest(F.lit(1.0), "share").alias("share"))
-              .groupBy(value).agg(F.sum("share").alias("share")).toArrow().to_pylist())
+              .groupBy(value).agg(F.sum("share").alias("share")).collect())
     picked.sort(key=lambda r: r[value])
     step, passed, ends = sum(r["share"] for r in picked) / ranges, 0.0, []
     for r in picked[:-1]:
@@ -68,14 +68,14 @@ def deal(records: DataFrame, shards: int, id_col: str, key: Column, size: Column
     total = rows.agg(F.sum("size")).first()[0] or 1
     ends = _boundaries(rows, "key", "size", total, shards * ranges, drawn)
     placed = rows.withColumn("range", _range_of(F.col("key"), ends))
-    sums = placed.groupBy("range").agg(F.sum("size").alias("size")).toArrow().to_pylist()
+    sums = placed.groupBy("range").agg(F.sum("size").alias("size")).collect()
     # A range far above its quantile is filled by a heavy key: its records are subdivided by id.
     even, aim = total / shards, total / (shards * ranges)
     parts = {r["range"]: max(1, round(r["size"] / aim)) for r in sums}
     spark = records.sparkSession
     known = spark.createDataFrame(list(parts.items()), "range int, parts int")
     placed = placed.join(F.broadcast(known), "range").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    pieces = placed.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("n")).toArrow().to_pylist()
+    pieces = placed.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     whole = {r["range"] for r in sums if r["size"] <= even}  # these stay in one shard
     units: dict[tuple, list[dict]] = {}
     for r in sorted(pieces, key=lambda r: (r["range"], r["part"])):

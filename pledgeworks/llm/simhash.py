@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import saved, text_buffers, text_slices
+from .tables import keyed, row_key, saved, text_buffers, text_slices, without
 
 #: Words in a shingle, and the most bits in which linked fingerprints differ.
 SHINGLE, RADIUS = 3, 3
@@ -225,7 +225,16 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                          radius: int = RADIUS) -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns."""
-    found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    copies = saved(found.where("id <> component").select(F.col("id").alias(id_col)), "copies")
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    """One document of each component, the one with the smallest id, with all its columns.
+
+    A null id is smaller than any other. Of rows that repeat id and text one stays, and of
+    near copies that share an id, too; different texts with one id all stay.
+    """
+    found = saved(near_duplicates(keyed(docs, id_col, text_col), "row", "text", shingle, radius)
+                  .groupBy("id", "component").agg(F.count("*").alias("n")).select(F.col("id").alias("row"), "component", "n"), "found")
+    kept = without(docs, found.where("row <> component").select("row"), id_col, text_col)
+    repeated = found.where("row = component and n > 1").select("row")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, row_key(kept[id_col], kept[text_col]) == repeated["row"], "left_semi")
+    return without(kept, repeated, id_col, text_col).unionByName(again.dropDuplicates([id_col, text_col]))

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import work_path
 
@@ -27,6 +28,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key(id_: Column, text: Column) -> Column:
+    """Names a row by its id and a hash of its text.
+
+    Rows that share an id, or have none, are told apart by what they say; rows
+    that repeat both have one key.
+    """
+    return F.struct(id_.alias("id"), F.xxhash64(text.cast("string")).alias("text"))
+
+
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row, text`` of every row: its ``row_key`` and its text."""
+    return docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row"), F.col(text_col).cast("string").alias("text"))
+
+
+def without(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the rows whose key is in ``rows`` (column ``row``, a saved table)."""
+    return docs.join(rows, row_key(docs[id_col], docs[text_col]) == rows["row"], "left_anti")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``limit`` bytes of text each.
 

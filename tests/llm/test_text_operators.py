@@ -80,6 +80,27 @@ def test_one_copy_stays_with_its_columns(spark):
     assert {0, 5, 8} <= ids and not {1, 2, 6} & ids
 
 
+# --- rows that share an id, or have none
+
+def test_rows_are_judged_by_their_own_text(spark):
+    # Made-up rows: number 7 names three texts, two rows repeat, and two have no number.
+    private, leak = "write to me@x.org", prose(12)
+    rows = [(7, private), (7, leak), (7, prose(50)), (8, prose(50)), (None, private + " now"), (None, prose(50))]
+    docs = spark.createDataFrame([(i, t, "x", None, "y") for i, t in rows + rows[2:4]], DOCS)
+    texts = lambda df: sorted(r.text for r in df.collect())
+    every = sorted(t for _, t in rows + rows[2:4])
+
+    assert texts(simhash.drop_near_duplicates(docs)) == sorted(t for _, t in rows)
+    bench = spark.createDataFrame([(1, leak)], "item_id bigint, text string")
+    assert texts(decontamination.drop_leaking(docs, bench)) == [t for t in every if t != leak]
+    assert sorted(r.n_hit for r in decontamination.leak_report(docs, bench).collect()) == [0] * 7 + [12]
+    assert texts(pii.mask_spans(docs)) == sorted(t.replace("me@x.org", "[EMAIL]") for t in every)
+    assert sorted((r.n_email, r.doc_id or 0) for r in pii.span_report(docs).collect() if r.n_email) == [(1, 0), (1, 7)]
+    assert quality.drop_poor(docs, spark.createDataFrame([], "doc_id bigint, quality int")).count() == len(every)
+    for kept in (simhash.drop_near_duplicates(docs.limit(0)), pii.mask_spans(docs.limit(0))):
+        assert kept.columns == docs.columns and kept.count() == 0
+
+
 # --- benchmark passages
 
 def test_leaks_equal_a_plain_search(spark):
@@ -200,7 +221,7 @@ def test_isotonic_pools_neighbours_out_of_order():
 def test_article_without_its_surroundings(spark):
     page = ("<html><head><title>t</title><script>x='</p><article>'</script></head><body><nav><a href='/'>Menu</a></nav><div class=\"top ad\">Buy</div>"
             "<article><h1>Ti&amp;tle</h1><p>One<b>two</b>\n three<br>four<aside>side</aside><form>ask</form><section id='comments'><p>me too</section>"
-            "<p>5 < 6 &eacute;</article><footer>end</footer>")
+            "<img class='ad' src='x'><p>5 < 6 &eacute;</article><footer>end</footer>")
     pages = spark.createDataFrame([(1, "http://a.b/", page), (2, None, None), (3, "x", ""), (4, "x", page[:page.index("three")])],
                                   "page_id bigint, url string, html string")
     got = {r.page_id: r for r in extraction.text_report(pages).collect()}
@@ -256,7 +277,7 @@ def test_nearest_equal_a_full_search(spark, monkeypatch, blocks):
     rng = np.random.default_rng(1)
     vectors = [v.astype(np.float32).tolist() for v in rng.normal(size=(150, 8))] + [[1.0] * 8] * 50
     odd = [None, [], [0.0] * 8, [float("nan")] * 8, [None] * 8, [float("inf")] + [1.0] * 7]
-    rows = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id bigint, embedding array<float>")
+    rows = spark.createDataFrame([*enumerate(vectors + odd), *enumerate(vectors[:30])], "vec_id bigint, embedding array<float>")
     got = {}
     for r in neighbours.nearest(rows, F.col("vec_id") % 10 == 0, 7).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
