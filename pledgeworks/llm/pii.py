@@ -146,5 +146,5 @@ def mask_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     masked = F.when(F.col("spans").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
     # Only texts that may hold something meet the spans, so the others are not shuffled.
     holds = F.coalesce(F.col(text_col).rlike(ANY), F.lit(False))
-    met = docs.where(holds).select(F.struct("*").alias("doc")).join(masks, row_key(doc(id_col), text) == F.col("id"), "left")
+    met = docs.where(holds).select(F.struct("*").alias("doc")).join(masks.hint("shuffle_hash"), row_key(doc(id_col), text) == F.col("id"), "left")
     return docs.where(~holds).unionByName(met.select(*[(masked if c == text_col else doc(c)).alias(c) for c in docs.columns]))

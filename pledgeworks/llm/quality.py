@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import keyed, saved, text_buffers, text_slices, without
+from .tables import saved, text_buffers, text_slices
 from .words import find_words, folding
 
 #: Random features, the kernel's width in standard deviations, and the ridge.
@@ -165,26 +165,38 @@ def held_out(doc_id):
     return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == 0
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``row, score`` of every document, learnt from ``labels`` (``doc_id, quality``) that are not held out.
-
-    ``row`` holds the document's ``id`` beside a hash of its text. Null and empty texts get the score of a text without
-    words. Rows that repeat an id each return a row with their own text's score. Only the texts are
-    scored; ids choose the rows to learn from, and nothing else.
-    """
-    measured = saved(measure(keyed(docs, "doc_id", "text"), "row"), "statistics")
+def _learnt(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Model | None]:
+    """The statistics of all documents, and the model fitted to those with a label that is not held out."""
+    measured = saved(measure(docs), "statistics")
     known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    model = fit(measured.select("id.id", "statistics").join(known, "id"))
-    return score(measured, model).withColumnRenamed("id", "row")
+    return measured, fit(measured.join(known, "id"))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Every document's score, and 1 where it reaches the threshold. A null id is never held out."""
-    return score_documents(docs, labels).select(
-        F.col("row.id").alias("doc_id"), F.coalesce(held_out(F.col("row.id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    """Every document's score, and 1 where it reaches the threshold.
+
+    ``labels`` has ``doc_id, quality``. Null and empty texts get the score of a text without words. Rows that repeat
+    an id each return a row with their own text's score; a null id is never held out. Only the texts are
+    scored; ids choose the rows to learn from, and nothing else.
+    """
+    return score(*_learnt(docs, labels)).select(
+        F.col("id").alias("doc_id"), F.coalesce(held_out(F.col("id")), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
-    poor = saved(score_documents(docs, labels).where(F.col("score") < threshold).select("row"), "poor")
-    return without(docs, poor, "doc_id", "text")
+    """The documents that score at least ``threshold``, with all their columns.
+
+    Documents are scored as they stream by, so no text is shuffled. Without a model all stay.
+    """
+    model = _learnt(docs, labels)[1]
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            rows = statistics(*text_buffers(part.column("text"))).astype(np.float32).astype(float)
+            yield part.filter(pa.array(shared.value.chances[shared.value.raw(rows)] >= threshold))
+
+    return docs.mapInArrow(accepted, docs.schema)

@@ -43,8 +43,11 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def without(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` without the rows whose key is in ``rows`` (column ``row``, a saved table)."""
-    return docs.join(rows, row_key(docs[id_col], docs[text_col]) == rows["row"], "left_anti")
+    """``docs`` without the rows whose key is in ``rows`` (column ``row``, a saved table).
+
+    ``rows`` grows with the documents, so it is not broadcast; a hashed join spares the texts a sort.
+    """
+    return docs.join(rows.hint("shuffle_hash"), row_key(docs[id_col], docs[text_col]) == rows["row"], "left_anti")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
