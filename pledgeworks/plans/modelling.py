@@ -32,7 +32,7 @@ from ..operators.tree import (NodeTable, TreeSpec, fit_tree, grown_leaves, leaf_
                               read_nodes, splits, tree_stage_path)
 from ..sources.snapshot import snapshot, write_table
 from .prepare import prepared_campaigns
-from .stage import _exists, output_path, stage_path, stage_table
+from .stage import is_written, output_path, stage_path, stage_table
 from .tables import table_path
 
 MODEL_COLUMNS = ["id", "name_nb_char", "name_nb_word", "name_spec_char", "name_lcase", "main_category",
@@ -428,7 +428,7 @@ def _tuned_tree(spark: SparkSession, data_dir: str, name: str, train_fn) -> tupl
     ordered = sorted(scores.collect(), key=lambda r: (r["rmse"], -r["cp"]))
     cp = float(ordered[0]["cp"])
     model_path = f"{base}/model"
-    if not _exists(spark, f"{model_path}/metadata"):
+    if not is_written(spark, f"{model_path}/metadata"):
         fit_tree(train_fn(), TREE_SPEC, model_path)
     return FittedTree(spark, model_path, cp), scores
 
@@ -451,7 +451,7 @@ def inner_tree(spark: SparkSession, data_dir: str) -> FittedTree:
 def _grown_outer(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, NodeTable]:
     split = outer_split(spark, data_dir)
     path = f"{_stage_dir(spark, data_dir, 'tree_outer')}/model"
-    if not _exists(spark, f"{path}/metadata"):
+    if not is_written(spark, f"{path}/metadata"):
         fit_tree(_rows_of(spark, data_dir, split, "train"), TREE_SPEC, path)
     model = PipelineModel.load(path)
     return model, read_nodes(spark, tree_stage_path(path, model))

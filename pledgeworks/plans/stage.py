@@ -22,18 +22,22 @@ from ..sources.snapshot import write_table
 LAYOUT = "v3"
 
 
-def _fs_fingerprint(spark: SparkSession, path: str) -> str:
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files of the table at ``path``, each with its size and modification time; none if it is missing."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return f"{path}:missing"
-    files = fs.listFiles(hpath, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    stamps: dict[str, str] = {}
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            stamps[st.getPath().toString()] = f"{st.getLen()}:{st.getModificationTime()}"
+    return stamps
+
+
+def _fs_fingerprint(spark: SparkSession, path: str) -> str:
+    return "|".join(f"{name}:{stamp}" for name, stamp in sorted(file_stamps(spark, path).items())) or f"{path}:missing"
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -42,7 +46,8 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -63,6 +68,6 @@ def stage_table(spark: SparkSession, name: str, inputs: list[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
     """Read stage ``name`` for these inputs, building and writing it first if needed."""
     path = stage_path(spark, inputs, name)
-    if not _exists(spark, path):
+    if not is_written(spark, path):
         write_table(build(), path)
     return spark.read.parquet(path)
