@@ -1,8 +1,8 @@
 """Deal records into shards of nearly equal size by sampled key ranges.
 
 Keys are drawn with a chance in proportion to their record's size, so ranges
-between quantiles of the draw hold about equal bytes. The ranges' true sizes are
-then summed; a range above the bound, which only a few heavy keys can fill, is
+between quantiles of the draw hold about equal bytes. A heavy key gets a range of
+its own. The ranges' true sizes are then summed; a key above a shard's even share is
 subdivided by id. Many ranges make a shard: the largest go first, each to the
 shard with the fewest bytes, so shards end up within one small range of each other.
 
@@ -23,10 +23,10 @@ from .tables import saved
 DRAWN, RANGES = 65536, 64
 
 
-def _boundaries(rows: DataFrame, value: str, size: str, total: int, ranges: int, drawn: int) -> list:
+def _boundaries(rows: DataFrame, value: str, size: str, total: int, ranges: int, drawn: int, heavy: float) -> list:
     """Upper ends of ranges of about equal size, from a size-weighted draw of ``value``.
 
-    A record is drawn if a hash of it falls below its share, so a repeated run
+    A value that holds the part ``heavy`` of all bytes is alone in its range. A record is drawn if a hash of it falls below its share, so a repeated run
     draws the same ones.
     """
     chance = F.pmod(F.xxhash64("id", value, F.lit("draw")), F.lit(1 << 52)) / F.lit(float(1 << 52))
@@ -34,12 +34,16 @@ def _boundaries(rows: DataFrame, value: str, size: str, total: int, ranges: int,
               .where("chance < share").select(value, F.greatest(F.lit(1.0), "share").alias("share"))
               .groupBy(value).agg(F.sum("share").alias("share")).collect())
     picked.sort(key=lambda r: r[value])
-    step, passed, ends = sum(r["share"] for r in picked) / ranges, 0.0, []
-    for r in picked[:-1]:
+    whole = sum(r["share"] for r in picked)
+    step, passed, ends = whole / ranges, 0.0, set()
+    for r in picked:
         before, passed = passed, passed + r["share"]
-        if int(passed / step) > int(before / step):
-            ends.append(r[value])
-    return ends
+        alone = r["share"] >= heavy * whole
+        if alone and r[value] > -1 << 63:
+            ends.add(r[value] - 1)
+        if alone or int(passed / step) > int(before / step):
+            ends.add(r[value])
+    return sorted(ends)
 
 
 def _range_of(value: Column, ends: list) -> Column:
@@ -66,15 +70,16 @@ def deal(records: DataFrame, shards: int, id_col: str, key: Column, size: Column
     rows = saved(records.select(F.col(id_col).alias("id"), key.cast("bigint").alias("key"), size.cast("bigint").alias("size"),
                                 *[c.alias(k) for k, c in extra.items()]), "records")
     total = rows.agg(F.sum("size")).first()[0] or 1
-    ends = _boundaries(rows, "key", "size", total, shards * ranges, drawn)
+    ends = _boundaries(rows, "key", "size", total, shards * ranges, drawn, 0.5 / shards)
     placed = rows.withColumn("range", _range_of(F.col("key"), ends))
-    sums = placed.groupBy("range").agg(F.sum("size").alias("size")).collect()
-    # A range far above its quantile is filled by a heavy key: its records are subdivided by id.
+    sums = placed.groupBy("range").agg(F.sum("size").alias("size"), (F.min("key") < F.max("key")).alias("mixed")).collect()
+    # Ranges far above their quantile are subdivided by id. One that is dealt to several shards and holds more than one key is subdivided by key.
     even, aim = total / shards, total / (shards * ranges)
-    parts = {r["range"]: max(1, round(r["size"] / aim)) for r in sums}
+    parts = [(r["range"], max(1, round(r["size"] / aim)), r["mixed"] and r["size"] > even) for r in sums]
     spark = records.sparkSession
-    known = spark.createDataFrame(list(parts.items()), "range int, parts int")
-    placed = placed.join(F.broadcast(known), "range").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    known = spark.createDataFrame(parts, "range int, parts int, by_key boolean")
+    part = F.pmod(F.when(F.col("by_key"), F.xxhash64("key")).otherwise(F.xxhash64("id")), "parts").cast("int")
+    placed = placed.join(F.broadcast(known), "range").withColumn("part", part)
     pieces = placed.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     whole = {r["range"] for r in sums if r["size"] <= even}  # these stay in one shard
     units: dict[tuple, list[dict]] = {}

@@ -199,6 +199,17 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard_report(frame(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("ranges", [1, 64])
+def test_copies_beside_a_hot_key_stay_together(spark, ranges):
+    # Key 5000 holds a third of all bytes; every other key has three records.
+    rows = [(i, i // 3, 1) for i in range(30000)] + [(30000 + i, 5000, 1) for i in range(15000)]
+    records = spark.createDataFrame(rows, "id bigint, key bigint, size bigint")
+    dealt = sharding.deal(records, 4, "id", F.col("key"), F.col("size"), {"of": F.col("key")}, ranges, drawn=2048)
+    homes = {r.of: r.n for r in dealt.groupBy("of").agg(F.count_distinct("shard").alias("n")).collect()}
+    assert homes.pop(5000) > 1 or ranges == 1
+    assert set(homes.values()) == {1}
+
+
 # --- quality
 
 def test_held_out_documents_are_told_apart(spark):
