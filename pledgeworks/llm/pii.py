@@ -101,10 +101,13 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(ANY))
     found = saved(_matches(texts), "matches")
     base = found.where((F.col("kind") != "id") & _confirmed(F.col("kind"), F.col("found")))
-    loose = found.where("kind = 'id' and context <> ''")
+    # Parts of a confirmed match, like the name in a mail address, are no identifiers of their own.
+    loose = saved(found.where("kind = 'id' and context <> ''").alias("a").join(
+        base.alias("b"), F.expr("a.id = b.id and b.start <= a.start and a.end <= b.end"), "left_anti"), "loose")
     seeds = base.select("found", "kind").unionByName(
         loose.where(F.col("found").rlike(KEY)).select("found", F.lit("secret").alias("kind")))
-    contexts = good_contexts(loose.select("context", "found").distinct(), seeds)
+    edges = loose.select("context", "found").unionByName(base.where("context <> ''").select("context", "found")).distinct()
+    contexts = good_contexts(edges, seeds)
     added = loose.drop("kind").join(contexts, "context").alias("a").join(
         base.alias("b"), F.expr("a.id = b.id and a.start < b.end and b.start < a.end"), "left_anti")
     columns = ["id", "kind", "start", "end"]

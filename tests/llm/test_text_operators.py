@@ -162,6 +162,14 @@ def test_contexts_of_known_keys_find_others(spark):
     assert masked[9].text == 'so token = "[SECRET]" it is' and masked[10].text == texts[10] and masked[9].id == "x"
 
 
+def test_contexts_of_fixed_forms_find_others(spark):
+    # Made-up numbers and addresses: the last of each has no fixed form.
+    texts = [f"{prose(5)} phone: +49 30 {1234567 + i} {prose(5)} mail to user{i}2345@example.org {prose(5)}" for i in range(9)]
+    texts += ["my phone: 0301234567 is new", "so mail to user-12345 at home", "room 12345678 b"]
+    masked = [r.text for r in pii.mask_spans(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert masked[9:] == ["my phone: [PHONE] is new", "so mail to [EMAIL] at home", "room 12345678 b"]
+
+
 def test_overlapping_spans_are_masked_once(spark):
     got = [r.text for r in pii.mask_spans(frame(spark, [None, "call +4111111111111 now", "a@b.com +1 (555) 010-9999."])).orderBy("doc_id").collect()]
     assert got[0] is None and "4111" not in got[1] and got[2] == "[EMAIL] [PHONE]."
