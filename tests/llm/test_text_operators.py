@@ -248,6 +248,15 @@ def test_article_without_its_surroundings(spark):
     assert got[1].n_chars == 32
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><p>One <a class="share">x</a> two</p><p>Three</p></article>', "One two Three"),
+    ('<article><p>One <span class="ad">x <span>y</span> z</span> two</p></article>', "One two"),
+    ('<article><p>One <span class="ad">x</p><p>Two<ul><li>a <a id="share">x<li>b</ul></article>', "One Two a b"),
+    ('<article><p class="ad">x<div>One</div><p>T<b>w</b>o</article>', "One Two")])
+def test_text_goes_on_after_an_inline_aside(page, text):
+    assert " ".join(extraction.page_blocks(page)[0]) == text
+
+
 def test_runs_that_a_host_repeats_go_where_no_article_is_marked(spark):
     notice, own = prose(12), [prose(15) for _ in range(3)]
     rows = [(i, f"http://{h}/{i}", f"<p>{own[i]}</p><p>{notice}</p>") for i, h in enumerate(["a.org", "a.org", "b.org"])]
