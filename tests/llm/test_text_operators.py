@@ -257,6 +257,14 @@ def test_text_goes_on_after_an_inline_aside(page, text):
     assert " ".join(extraction.page_blocks(page)[0]) == text
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>One</article></body>', '<article class="post comments-open">One</article>', '<main class="with-menu">One</main>',
+    '<body class="sidebar"><main id="search">One</main></body>', '<div class="no-sidebar"><article>One</article></div>',
+    '<article>One<div class="top-ad">x</div><ul id="comment-list"><li>x</ul><p class="ad-2 wide">x</p></article>'])
+def test_names_that_tell_of_a_state_put_nothing_aside(page):
+    assert extraction.page_blocks(page)[0] == ["One"]
+
+
 def test_runs_that_a_host_repeats_go_where_no_article_is_marked(spark):
     notice, own = prose(12), [prose(15) for _ in range(3)]
     rows = [(i, f"http://{h}/{i}", f"<p>{own[i]}</p><p>{notice}</p>") for i, h in enumerate(["a.org", "a.org", "b.org"])]
