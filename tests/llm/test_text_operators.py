@@ -272,6 +272,15 @@ def test_runs_that_a_host_repeats_go_where_no_article_is_marked(spark):
     assert got == {0: own[0], 1: own[1], 2: f"{own[2]} {notice}"}
 
 
+def test_copied_pages_keep_their_text(spark):
+    notice, own, near = prose(12), prose(40), prose(60)
+    texts = [f"{own} {notice}"] * 3 + [f"{prose(20)} {notice}", f"{near} seen 1", f"{near} seen 2"]
+    rows = [(i, "http://a.org/", f"<p>{t}</p>") for i, t in enumerate(texts)]
+    got = {r.id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert [got[i] for i in range(3)] == [own] * 3 and notice not in got[3]
+    assert [got[4], got[5]] == texts[4:]
+
+
 # --- addresses
 
 def test_longest_rule_decides_and_names_of_spam_hosts_teach(spark):
