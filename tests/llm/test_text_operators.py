@@ -281,6 +281,14 @@ def test_copied_pages_keep_their_text(spark):
     assert [got[4], got[5]] == texts[4:]
 
 
+def test_what_stands_around_articles_goes_from_other_pages(spark):
+    notice, own = prose(12), prose(15)
+    pages = [f"<p>{notice}</p><article>{i}</article>" for i in range(3)] + [f"<p>{own}</p><p>{notice}</p>"] * 2
+    rows = [(i, "http://a.org/", page) for i, page in enumerate(pages)] + [(5, "http://b.org/", pages[3])]
+    got = {r.id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {0: "0", 1: "1", 2: "2", 3: own, 4: own, 5: f"{own} {notice}"}
+
+
 # --- addresses
 
 def test_longest_rule_decides_and_names_of_spam_hosts_teach(spark):
