@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, decontamination, extraction, neighbours, pii, quality, sharding, simhash, urls
+from . import bpe, decontamination, extraction, neighbours, pii, products, quality, ranking, sharding, simhash, urls
 from .tables import read_table
 
 
@@ -58,3 +58,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items."""
     return decontamination.leak_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return ranking.ranking_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 largest inner products of every hundredth vector with all others."""
+    return products.product_report(read_table(spark, data_dir, "embeddings"))
