@@ -190,7 +190,8 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = saved(cut.mapInArrow(_solved, "row bigint, start bigint, end bigint, period bigint"), "run-pieces")
     runs = stitched(found).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
     none = F.array().cast(RUNS)
-    repeating = texts.join(runs, "row", "left").select("id", "text", F.coalesce("runs", none).alias("runs"))
+    # Runs grow with the documents, so they are not broadcast; a hashed join spares the texts a sort.
+    repeating = texts.join(runs.hint("shuffle_hash"), "row", "left").select("id", "text", F.coalesce("runs", none).alias("runs"))
     plain = scanned.where("numbers is null").select("id", "text", none.alias("runs"))
     return plain.unionByName(repeating).mapInArrow(_collapsed, f"id {kind}, runs {RUNS}, collapsed string")
 
