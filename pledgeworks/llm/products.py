@@ -109,9 +109,10 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def _turn(rows: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """Directions in which a sample of the vectors is longest, and how many of them hold nine tenths of its squared length, half of all at most."""
     sample = rows.select("vector").orderBy(F.xxhash64("row")).limit(max(1, min(SAMPLE, BLOCK // width))).toArrow().column("vector").combine_chunks()
-    _, sizes, directions = np.linalg.svd(_matrix(sample, width), full_matrices=True)
-    share = np.cumsum(sizes**2) / max(1.0, float((sizes**2).sum()))
-    return directions.T, min(int(np.searchsorted(share, 0.9)) + 1, -(-width // 2))
+    rows = _matrix(sample, width)
+    squares, directions = np.linalg.eigh(rows.T @ rows)  # the squared singular values, smallest first, and their right vectors
+    share = np.cumsum(squares[::-1]) / max(1.0, float(squares.sum()))
+    return directions[:, ::-1], min(int(np.searchsorted(share, 0.9)) + 1, -(-width // 2))
 
 
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
