@@ -196,7 +196,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export state against recomputed outcome, before the deadline cutoff."""
     campaigns, _ = ingested(spark, data_dir)
-    rows = kept_rows(campaigns, rates(spark, data_dir), apply_cutoff=False)
+    rows = kept_rows(campaigns, rates(spark, data_dir))
     return rows.groupBy("state").agg(
         F.count_if(F.col("goal_reached")).cast("long").alias("n_reached"),
         F.count_if(~F.col("goal_reached")).cast("long").alias("n_missed"),

@@ -7,6 +7,9 @@ computed after every filter.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +55,13 @@ def repair_country(campaigns: DataFrame) -> DataFrame:
     return repair_by_lookup(named, "country", SENTINEL_COUNTRY, "currency", lookup)
 
 
-def drop_reason(rules: dict[str, tuple[list[str], Column]] | None = None,
-                apply_cutoff: bool = True) -> Column:
-    """Why a repaired campaign is not kept, or null when it is kept."""
+def drop_reason(last_day: Column | dt.date | None = EXPORT_DAY) -> Column:
+    """Why a repaired campaign is not kept, or null when it is kept; with no ``last_day``, any deadline will do."""
     expr = (F.when(F.col("country") == SENTINEL_COUNTRY, F.lit("unrepaired_country"))
             .when(F.to_date("launched") == F.lit(EPOCH_DAY), F.lit("epoch_launch")))
-    if apply_cutoff:
-        expr = expr.when(F.col("deadline") > F.lit(EXPORT_DAY), F.lit("deadline_after_export"))
-    for name, (_, pred) in (rules or row_rules()).items():
+    if last_day is not None:
+        expr = expr.when(F.col("deadline") > F.lit(last_day), F.lit("deadline_after_export"))
+    for name, (_, pred) in row_rules().items():
         expr = expr.when(~pred, F.lit(f"rule_{name}"))
     return expr
 
@@ -93,24 +95,25 @@ def first_occurrence(df: DataFrame, name: str = "name", order: str = "start_date
     return flagged.withColumn(out, F.col("_first_key").isNotNull()).drop("_first_key")
 
 
-def kept_rows(campaigns: DataFrame, rate_table: DataFrame, apply_cutoff: bool = True) -> DataFrame:
-    """Repaired, filtered and enriched campaigns with all typed columns kept."""
-    repaired = repair_country(campaigns).withColumn("reason", drop_reason(apply_cutoff=apply_cutoff))
+def kept_rows(campaigns: DataFrame, rate_table: DataFrame) -> DataFrame:
+    """Repaired, filtered and enriched campaigns of any deadline, with all typed columns kept."""
+    repaired = repair_country(campaigns).withColumn("reason", drop_reason(last_day=None))
     return enrich(repaired.where(F.col("reason").isNull()).drop("reason"), rate_table)
 
 
-def prepare(campaigns: DataFrame, rate_table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(prepared, dropped)`` from ingested campaigns and the long rate table.
+def prepare(campaigns: DataFrame, rate_table: DataFrame, last_day: Column | dt.date = EXPORT_DAY,
+            extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(prepared, dropped)`` from ingested campaigns and the long rate table; ``prepared`` also keeps the ``extra`` columns.
 
     ``dropped`` holds ``id``, ``reason`` and the typed columns of each row that
     was not kept: a null name, an unrepaired country, an epoch launch, a
-    deadline after the export day, or a broken row rule.
+    deadline after ``last_day``, or a broken row rule.
     """
     unnamed = campaigns.where(F.col("name").isNull()).withColumn("reason", F.lit("null_name"))
-    repaired = repair_country(campaigns).withColumn("reason", drop_reason())
+    repaired = repair_country(campaigns).withColumn("reason", drop_reason(last_day))
     kept = repaired.where(F.col("reason").isNull()).drop("reason")
     dropped = unnamed.unionByName(repaired.where(F.col("reason").isNotNull()))
-    prepared = first_occurrence(enrich(kept, rate_table)).select(*PREPARED_COLUMNS)
+    prepared = first_occurrence(enrich(kept, rate_table)).select(*PREPARED_COLUMNS, *extra)
     return prepared, dropped.select(*RAW_COLUMNS, "reason")
 
 
@@ -133,22 +136,22 @@ def as_text_dates(df: DataFrame) -> DataFrame:
                            "deadline": F.col("deadline").cast("string")})
 
 
-def run_prepare(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the prepared table and the quarantine below ``out_dir``.
+def write_prepared(campaigns: DataFrame, bad: DataFrame, rate_table: DataFrame, out_dir: str,
+                   last_day: Column | dt.date = EXPORT_DAY, extra: Sequence[str] = ()) -> DataFrame:
+    """Write the prepared table and the quarantine below ``out_dir``; ``bad`` are rows that could not be typed.
 
     Both are written with ``overwrite``, so a rerun after a stop replaces the
     output instead of appending to it. Returns the written prepared table.
     """
-    campaigns, bad = ingested(spark, data_dir)
-    prepared, dropped = prepare(campaigns, rates(spark, data_dir))
+    prepared, dropped = prepare(campaigns, rate_table, last_day, extra)
     quarantine = (bad.withColumn("stage", F.lit("ingest"))
                   .unionByName(as_text_dates(dropped).withColumn("stage", F.lit("prepare"))))
     write_table(prepared, f"{out_dir}/prepared")
     write_table(quarantine, f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/prepared")
+    return campaigns.sparkSession.read.parquet(f"{out_dir}/prepared")
 
 
 def prepare_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared table, written to the shared work folder and read back."""
-    return run_prepare(spark, data_dir, output_path(
-        spark, [table_path(data_dir, "campaigns"), table_path(data_dir, "fx_rates")], "prepare_campaigns"))
+    inputs = [table_path(data_dir, "campaigns"), table_path(data_dir, "fx_rates")]
+    return write_prepared(*ingested(spark, data_dir), rates(spark, data_dir), output_path(spark, inputs, "prepare_campaigns"))

@@ -1,7 +1,7 @@
 """Ingest and integrity jobs against their reference SQL at sf0.01 and on the odd tables."""
 
 import pytest
-from conftest import assert_same
+from compare import assert_same
 
 from pledgeworks.plans import audit as A
 from pledgeworks.plans import audit_sql as S

@@ -1,7 +1,7 @@
 """Exploration reports against their reference SQL at sf0.01."""
 
 import pytest
-from conftest import assert_same
+from compare import assert_same
 
 from pledgeworks.plans import explore as E
 from pledgeworks.plans import explore_sql as S

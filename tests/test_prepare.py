@@ -1,4 +1,4 @@
-from conftest import assert_same
+from compare import assert_same
 
 from pledgeworks.plans.prepare import prepared_campaigns
 from pledgeworks.plans.explore import median_ci_main_category

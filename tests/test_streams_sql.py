@@ -1,7 +1,7 @@
 """Streaming, upsert and level-ranking jobs against their reference SQL over the whole tables."""
 
 import pytest
-from conftest import assert_same
+from compare import assert_same
 
 from pledgeworks.plans import merge, modelling, modelling_sql, streams, streams_sql
 
