@@ -38,11 +38,6 @@ def calendar_features(start: Column | str, end: Column | str) -> dict[str, Colum
     }
 
 
-def floor_month(c: Column | str) -> Column:
-    """First day of the month."""
-    return F.trunc(_col(c), "month")
-
-
 def floor_quarter(c: Column | str) -> Column:
     """First day of the calendar quarter."""
     return F.trunc(_col(c), "quarter")

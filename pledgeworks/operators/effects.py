@@ -179,10 +179,12 @@ def fit_effects(train: DataFrame, features: list[str], label: str, lambdas: list
     return EffectsFit(stats.mu, list(features), list(lambdas), stats.levels, stats.n[:len(features)], b)
 
 
-def predict_effects(fit: EffectsFit, df: DataFrame, steps: int | None = None, prefix: str = "pred") -> DataFrame:
+def predict_effects(fit: EffectsFit, df: DataFrame, steps: int | None = None, prefix: str = "pred",
+                    unseen: float | None = None) -> DataFrame:
     """Add ``{prefix}_{k}`` = mu + the first ``steps`` effects, for each value ``k``.
 
-    Each effect table is one row per level; it is broadcast when small.
+    Each effect table is one row per level; it is broadcast when small. A level
+    that training never saw has the effect ``unseen``.
     """
     steps = len(fit.features) if steps is None else steps
     spark = df.sparkSession
@@ -197,7 +199,7 @@ def predict_effects(fit: EffectsFit, df: DataFrame, steps: int | None = None, pr
     for k in ks:
         expr = F.lit(fit.mu)
         for j in range(steps):
-            expr = expr + F.col(f"_p{j}_{k}")
+            expr = expr + F.coalesce(F.col(f"_p{j}_{k}"), F.lit(unseen).cast("double"))
         preds[f"{prefix}_{k}"] = expr
     return out.withColumns(preds).drop(*[f"_lv{j}" for j in range(steps)],
                                        *[f"_p{j}_{k}" for j in range(steps) for k in ks])

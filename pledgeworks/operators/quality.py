@@ -64,9 +64,3 @@ def rule_report(df: DataFrame, rules: dict[str, tuple[list[str], Column]]) -> Da
     return one.select(F.explode(rows).alias("r")).select(
         "r.rule", F.col("r.c").cast("long").alias("n_checked"), F.col("r.f").cast("long").alias("n_failed"),
         F.col("r.u").cast("long").alias("n_unknown"), (F.col("r.f") == 0).alias("holds"))
-
-
-def named_counts(df: DataFrame, checks: dict[str, Column], name_col: str = "check") -> DataFrame:
-    """One row per named predicate with the number of rows meeting it."""
-    one = df.agg(*[F.count_if(p).alias(n) for n, p in checks.items()])
-    return one.unpivot([], list(checks), name_col, "n").select(name_col, F.col("n").cast("long"))

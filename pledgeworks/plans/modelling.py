@@ -28,8 +28,8 @@ from ..operators.quantiles import exact_median
 from ..operators.ranks import rank_levels as order_levels
 from ..operators.search import line_search
 from ..operators.splitting import cover_levels as cover, feature_levels, stratified_split as split_by_strata
-from ..operators.tree import (NodeTable, TreeSpec, fit_tree, grown_leaves, leaf_ancestor, leaf_rows, prune, prune_summary,
-                              read_nodes, splits, tree_stage_path)
+from ..operators.tree import (NodeTable, TreeSpec, fit_tree, grown_leaves, leaf_rows, pruned_ends, read_nodes, splits,
+                              tree_stage_path)
 from ..sources.snapshot import snapshot, write_table
 from .prepare import prepared_campaigns
 from .stage import is_written, output_path, stage_path, stage_table
@@ -77,11 +77,15 @@ def _output(spark: SparkSession, data_dir: str, name: str) -> str:
 
 # ---------------------------------------------------------------- tables and splits
 
+def goal_features(rows: DataFrame) -> DataFrame:
+    """Adds the log goal and its fine class."""
+    return rows.withColumn("goal_log", log1p10("goal_usd")).withColumn("goal_log_class", fine_class("goal_log"))
+
+
 def build_modelling(prepared: DataFrame) -> DataFrame:
     """Model features with log goal and pledge and the fine goal class."""
-    rows = prepared.where(F.col("goal_usd").isNotNull() & F.col("pledged_usd").isNotNull()).select(*MODEL_COLUMNS)
-    rows = rows.withColumns({"goal_log": log1p10("goal_usd"), "pledged_log": log1p10("pledged_usd")})
-    return rows.withColumn("goal_log_class", fine_class("goal_log"))
+    rows = goal_features(prepared.where(F.col("goal_usd").isNotNull() & F.col("pledged_usd").isNotNull()).select(*MODEL_COLUMNS))
+    return rows.withColumn("pledged_log", log1p10("pledged_usd")).select(*MODEL_COLUMNS, "goal_log", "pledged_log", "goal_log_class")
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,21 +357,22 @@ def _poisson_weight(key: str, seed: int, b: int) -> F.Column:
     return expr.otherwise(F.lit(12)).cast("double")
 
 
-def _leaf_stats(model: PipelineModel, rows: DataFrame) -> dict[int, tuple[float, float, float]]:
+def _leaf_stats(model: PipelineModel, rows: DataFrame, n_leaves: int) -> np.ndarray:
+    """Count, sum and sum of squares of the label in each grown leaf."""
     agg = leaf_rows(model, rows, TREE_SPEC, [LABEL]).groupBy("leaf").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s"), F.sum(F.col(LABEL) * F.col(LABEL)).alias("q"))
-    return {int(r["leaf"]): (float(r["n"]), float(r["s"]), float(r["q"])) for r in agg.collect()}
+        F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s"), F.sum(F.col(LABEL) * F.col(LABEL)).alias("q")).toArrow()
+    out = np.zeros((n_leaves, 3))
+    out[agg.column("leaf").to_numpy()] = np.stack([agg.column(c).to_numpy() for c in "nsq"], axis=1)
+    return out
 
 
-def _oob_sse(t: NodeTable, oob: dict[int, tuple[float, float, float]], cp: float) -> tuple[float, float]:
-    anc = leaf_ancestor(t, prune(t, cp, TREE_SPEC.min_split))
-    sse, n = 0.0, 0.0
-    for leaf, (cnt, s, q) in oob.items():
-        node = anc[leaf]
-        p = t.s[node] / t.n[node]
-        sse += q - 2 * p * s + cnt * p * p
-        n += cnt
-    return sse, n
+def _holdout_errors(t: NodeTable, held: np.ndarray, cps: list[float]) -> np.ndarray:
+    """RMSE of the tree pruned at each ``cp`` on the rows behind ``held``."""
+    end = pruned_ends(t, cps, TREE_SPEC.min_split)
+    p = (t.s / np.where(t.n > 0, t.n, 1))[end]
+    n, s, q = (held[:, i, None] for i in range(3))
+    sse = (q - 2 * p * s + n * p * p).sum(axis=0)
+    return np.sqrt(np.maximum(sse, 0) / n.sum()) if n.sum() else np.full(len(cps), math.inf)
 
 
 def _resample_scores(spark: SparkSession, train: DataFrame, work: str, seed: int, b: int) -> np.ndarray:
@@ -376,12 +381,7 @@ def _resample_scores(spark: SparkSession, train: DataFrame, work: str, seed: int
     path = f"{work}/resample_{b}"
     model = fit_tree(weighted.where(F.col("_w") > 0), TREE_SPEC, path, weight="_w")
     nodes = read_nodes(spark, tree_stage_path(path, model))
-    oob = _leaf_stats(model, weighted.where(F.col("_w") == 0))
-    out = np.zeros(len(CP_GRID))
-    for i, cp in enumerate(CP_GRID):
-        sse, n = _oob_sse(nodes, oob, cp)
-        out[i] = math.sqrt(sse / n) if n > 0 else math.inf
-    return out
+    return _holdout_errors(nodes, _leaf_stats(model, weighted.where(F.col("_w") == 0), len(nodes.leaves())), CP_GRID)
 
 
 def tune_tree(spark: SparkSession, train: DataFrame, work: str, resamples: int = TREE_RESAMPLES,
@@ -405,12 +405,12 @@ class FittedTree:
         self.model = PipelineModel.load(path)
         self.nodes = read_nodes(spark, tree_stage_path(path, self.model))
         self.cp = cp
-        self.leaves = prune(self.nodes, cp, TREE_SPEC.min_split)
-        self.ancestor = leaf_ancestor(self.nodes, self.leaves)
+        self.ends = pruned_ends(self.nodes, [cp], TREE_SPEC.min_split)[:, 0]  # by grown leaf
+        self.leaves = np.unique(self.ends)
 
     def leaf_table(self, spark: SparkSession) -> DataFrame:
         """``leaf`` (grown index) to ``node`` (pruned leaf) and its training mean."""
-        rows = [(k, v, float(self.nodes.s[v] / self.nodes.n[v])) for k, v in self.ancestor.items()]
+        rows = [(k, v, float(self.nodes.s[v] / self.nodes.n[v])) for k, v in enumerate(self.ends.tolist())]
         return spark.createDataFrame(rows, "leaf int, node int, prediction double")
 
     def predict(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -477,8 +477,9 @@ def regression_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf count and training SSE of the grown tree pruned at each of 100 cp values."""
     _, t = _grown_outer(spark, data_dir)
-    rows = [(cp, *prune_summary(t, cp, TREE_SPEC.min_split)) for cp in CP_GRID]
-    return spark.createDataFrame([(cp, int(n), float(s)) for cp, n, s in rows], "cp double, n_leaves int, train_sse double")
+    leaves = [np.unique(end) for end in pruned_ends(t, CP_GRID, TREE_SPEC.min_split).T]
+    sse = t.sse()
+    return spark.createDataFrame([(cp, len(x), float(sse[x].sum())) for cp, x in zip(CP_GRID, leaves)], "cp double, n_leaves int, train_sse double")
 
 
 def tree_tune(spark: SparkSession, data_dir: str) -> DataFrame:

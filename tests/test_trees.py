@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgeworks.operators.intervals import approx_median_ci, median_ci
-from pledgeworks.operators.tree import NodeTable, grown_leaves, prune, splits
+from pledgeworks.operators.tree import NodeTable, grown_leaves, prune, pruned_ends, splits
 from pledgeworks.plans import modelling
 
 
@@ -26,6 +26,48 @@ def test_small_nodes_are_not_split():
     assert prune(tree, 0.0).tolist() == [1, 2] and prune(tree, 1.0).tolist() == [0]
 
 
+def plain_pruning(t, cp, min_split):
+    """The pruned leaf above each grown leaf, node by node."""
+    sse, inner = t.sse(), set()
+
+    def cost(i):
+        alone = sse[i] + cp * sse[0]
+        if t.left[i] < 0:
+            return alone
+        below = cost(t.left[i]) + cost(t.right[i])
+        if t.n[i] >= min_split and below < alone:
+            inner.add(i)
+            return below
+        return alone
+
+    def ends(i, end):
+        end = end if end is not None else None if i in inner else i
+        return [(i, end)] if t.left[i] < 0 else ends(t.left[i], end) + ends(t.right[i], end)
+
+    cost(0)
+    return [end for _, end in sorted(ends(0, None))]
+
+
+def test_all_complexities_at_once_equal_each_alone():
+    rng = np.random.default_rng(1)
+    left, right, rows = [-1], [-1], [rng.normal(size=400)]
+    for i in range(150):  # split some node with over 7 rows at a random place
+        if left[i if i < len(left) else 0] < 0 and i < len(left) and len(rows[i]) > 7:
+            cut = rng.integers(1, len(rows[i]))
+            left[i], right[i] = len(left), len(left) + 1
+            values = np.sort(rows[i])
+            left += [-1, -1]
+            right += [-1, -1]
+            rows += [values[:cut], values[cut:]]
+    t = NodeTable(np.array(left), np.array(right), np.array([float(len(r)) for r in rows]), np.array([r.sum() for r in rows]),
+                  np.array([(r * r).sum() for r in rows]), np.zeros(len(rows)))
+    cps = [0.0, 1e-5, 1e-3, 0.01, 0.1, 2.0]
+    got = pruned_ends(t, cps)
+    for k, cp in enumerate(cps):
+        assert got[:, k].tolist() == plain_pruning(t, cp, 20)
+    assert len(np.unique(got[:, 0])) > len(np.unique(got[:, 3])) > len(np.unique(got[:, -1])) == 1
+
+
 @pytest.fixture(scope="module")
 def grown(spark, small_dir):
     return modelling.regression_tree_fit(spark, small_dir).toPandas().set_index("node")
