@@ -17,6 +17,8 @@ NON_SPACE = r"[^\s\p{Z}]"
 WORD = r"[^\s\p{Z}]+"
 # Anything that is not a letter, mark, decimal digit or connector punctuation.
 SPECIAL = r"[^\p{L}\p{M}\p{Nd}\p{Pc}]"
+PLAIN_RUN = r"[\p{L}\p{M}\p{Nd}\p{Pc}]+"
+LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,6 +50,15 @@ def has_special(c: Column | str, pattern: str = SPECIAL) -> Column:
     return _col(c).rlike(pattern)
 
 
+def name_words(c: Column | str) -> Column:
+    """The runs without special characters that hold a letter or digit, in lower case; repeats stay.
+
+    Lower case depends on a letter's place only for the Greek final sigma, which counts as any other sigma.
+    """
+    lower = F.translate(F.lower(_col(c)), "\u03c2", "\u03c3")
+    return F.filter(F.regexp_extract_all(lower, F.lit(PLAIN_RUN), F.lit(0)), lambda w: w.rlike(LETTER_OR_DIGIT))
+
+
 def name_features(c: Column | str) -> dict[str, Column]:
     """The five name features, keyed by their output column names."""
     return {

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.binning import anchored_year_start, decade_bin, width_bin_label
 from ..functions.calendar import floor_quarter
+from ..functions.maths import log1p10
 from ..operators.density import kernel_density
 from ..operators.intervals import approx_median_ci, binomial_ranks, median_ci, median_ci_long
 from ..operators.joins import join_null_safe
@@ -106,6 +107,26 @@ def approx_median_ci_by_dimension(spark: SparkSession, data_dir: str) -> DataFra
     return segment_profile_table(prepared_campaigns(spark, data_dir), approximate=True)
 
 
+def profile_errors(exact: DataFrame, approximate: DataFrame) -> DataFrame:
+    """How far approximate medians and bounds lie from the exact ones, per dimension and measure.
+
+    Errors are of ``log10(1 + value)``, over the median and both bounds of every level that has a value.
+    """
+    values = [(m, c, f"{p}_{c}") for m, p in (("goal_usd", "goal"), ("pledged_usd", "pledged")) for c in ("median", "ci_low", "ci_high")]
+    long = lambda df, name: df.select("dimension", "level", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.lit(c).alias("statistic"), F.col(column).alias(name)) for m, c, column in values])))
+    both = join_null_safe(long(exact, "x"), long(approximate, "a"), ["dimension", "level", "measure", "statistic"]).where("x is not null")
+    error = F.abs(log1p10("a") - log1p10("x"))
+    return both.groupBy("dimension", "measure").agg(
+        F.count_if(F.col("statistic") == "median").alias("n_levels"), F.count_if(F.col("a") != F.col("x")).alias("n_off"),
+        F.max(error).alias("max_log_error"), F.avg(error).alias("mean_log_error"))
+
+
+def segment_profile_approx_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured error of the sketch medians and intervals in the segment profile."""
+    return profile_errors(segment_profile(spark, data_dir), approx_median_ci_by_dimension(spark, data_dir))
+
+
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per dimension level and outcome."""
     long = by_dimension(prepared_campaigns(spark, data_dir), ["goal_reached"])

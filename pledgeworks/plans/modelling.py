@@ -125,7 +125,7 @@ def inner_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, data_dir, "split_inner", build)
 
 
-def _rows_of(spark: SparkSession, data_dir: str, split: DataFrame, label: str) -> DataFrame:
+def rows_of(spark: SparkSession, data_dir: str, split: DataFrame, label: str) -> DataFrame:
     return modelling_rows(spark, data_dir).join(split.where(F.col("split") == label).select("id"), "id")
 
 
@@ -264,14 +264,14 @@ def _walk_stage(spark: SparkSession, data_dir: str, name: str, train_fn, test_fn
 
 def outer_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     split = outer_split(spark, data_dir)
-    return _walk_stage(spark, data_dir, "walk_outer", lambda: _rows_of(spark, data_dir, split, "train"),
-                       lambda: _rows_of(spark, data_dir, split, "test"))
+    return _walk_stage(spark, data_dir, "walk_outer", lambda: rows_of(spark, data_dir, split, "train"),
+                       lambda: rows_of(spark, data_dir, split, "test"))
 
 
 def inner_walk(spark: SparkSession, data_dir: str, steps: int = 16) -> DataFrame:
     split = inner_split(spark, data_dir)
-    return _walk_stage(spark, data_dir, f"walk_inner_{steps}", lambda: _rows_of(spark, data_dir, split, "train"),
-                       lambda: _rows_of(spark, data_dir, split, "validation"), steps)
+    return _walk_stage(spark, data_dir, f"walk_inner_{steps}", lambda: rows_of(spark, data_dir, split, "train"),
+                       lambda: rows_of(spark, data_dir, split, "validation"), steps)
 
 
 def chosen_lambda(walk: DataFrame) -> float:
@@ -324,8 +324,8 @@ def _level_sums(rows: DataFrame, mu: float) -> dict[str, dict]:
 def screen_table(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         split = inner_split(spark, data_dir)
-        train = _rows_of(spark, data_dir, split, "train")
-        val = _rows_of(spark, data_dir, split, "validation")
+        train = rows_of(spark, data_dir, split, "train")
+        val = rows_of(spark, data_dir, split, "validation")
         mu = train.agg(F.avg(LABEL)).first()[0]
         st, sv = _level_sums(train, mu), _level_sums(val, mu)
         rows = []
@@ -345,7 +345,7 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trees
 
-def _poisson_weight(key: str, seed: int, b: int) -> F.Column:
+def poisson_weight(key: str, seed: int, b: int) -> F.Column:
     """A Poisson(1) bootstrap weight drawn from a seeded hash of the row key."""
     h = F.xxhash64(F.lit(seed), F.lit(b), F.col(key))
     u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
@@ -377,7 +377,7 @@ def _holdout_errors(t: NodeTable, held: np.ndarray, cps: list[float]) -> np.ndar
 
 def _resample_scores(spark: SparkSession, train: DataFrame, work: str, seed: int, b: int) -> np.ndarray:
     """Out-of-bag RMSE of each ``cp`` for bootstrap resample ``b``."""
-    weighted = train.withColumn("_w", _poisson_weight("id", seed, b))
+    weighted = train.withColumn("_w", poisson_weight("id", seed, b))
     path = f"{work}/resample_{b}"
     model = fit_tree(weighted.where(F.col("_w") > 0), TREE_SPEC, path, weight="_w")
     nodes = read_nodes(spark, tree_stage_path(path, model))
@@ -435,24 +435,24 @@ def _tuned_tree(spark: SparkSession, data_dir: str, name: str, train_fn) -> tupl
 
 def outer_tree(spark: SparkSession, data_dir: str) -> FittedTree:
     split = outer_split(spark, data_dir)
-    return _tuned_tree(spark, data_dir, "tree_outer", lambda: _rows_of(spark, data_dir, split, "train"))[0]
+    return _tuned_tree(spark, data_dir, "tree_outer", lambda: rows_of(spark, data_dir, split, "train"))[0]
 
 
 def outer_tree_scores(spark: SparkSession, data_dir: str) -> tuple[FittedTree, DataFrame]:
     split = outer_split(spark, data_dir)
-    return _tuned_tree(spark, data_dir, "tree_outer", lambda: _rows_of(spark, data_dir, split, "train"))
+    return _tuned_tree(spark, data_dir, "tree_outer", lambda: rows_of(spark, data_dir, split, "train"))
 
 
 def inner_tree(spark: SparkSession, data_dir: str) -> FittedTree:
     split = inner_split(spark, data_dir)
-    return _tuned_tree(spark, data_dir, "tree_inner", lambda: _rows_of(spark, data_dir, split, "train"))[0]
+    return _tuned_tree(spark, data_dir, "tree_inner", lambda: rows_of(spark, data_dir, split, "train"))[0]
 
 
 def _grown_outer(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, NodeTable]:
     split = outer_split(spark, data_dir)
     path = f"{_stage_dir(spark, data_dir, 'tree_outer')}/model"
     if not is_written(spark, f"{path}/metadata"):
-        fit_tree(_rows_of(spark, data_dir, split, "train"), TREE_SPEC, path)
+        fit_tree(rows_of(spark, data_dir, split, "train"), TREE_SPEC, path)
     model = PipelineModel.load(path)
     return model, read_nodes(spark, tree_stage_path(path, model))
 
@@ -492,7 +492,7 @@ def tree_tune(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf and predicted log pledge of each outer holdout row from the tuned tree."""
     split = outer_split(spark, data_dir)
-    return outer_tree(spark, data_dir).predict(spark, _rows_of(spark, data_dir, split, "test"))
+    return outer_tree(spark, data_dir).predict(spark, rows_of(spark, data_dir, split, "test"))
 
 
 def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,7 +586,7 @@ def _effects_predictions(spark: SparkSession, data_dir: str, train: DataFrame, r
 def ensemble_table(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         split = outer_split(spark, data_dir)
-        train, test = _rows_of(spark, data_dir, split, "train"), _rows_of(spark, data_dir, split, "test")
+        train, test = rows_of(spark, data_dir, split, "train"), rows_of(spark, data_dir, split, "test")
         eff = _effects_predictions(spark, data_dir, train, test, chosen_lambda(outer_walk(spark, data_dir)))
         tree = outer_tree(spark, data_dir).predict(spark, test).select("id", F.col("prediction").alias("pred_tree"))
         out = eff.join(tree, "id", "left").select(
@@ -605,7 +605,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every model on the inner training rows and rank them on the inner holdout."""
     def build():
         split = inner_split(spark, data_dir)
-        train, val = _rows_of(spark, data_dir, split, "train"), _rows_of(spark, data_dir, split, "validation")
+        train, val = rows_of(spark, data_dir, split, "train"), rows_of(spark, data_dir, split, "validation")
         mean = train.agg(F.avg(LABEL)).scalar()
         med = exact_median(train, [], LABEL, "med").select("med").scalar()
         parts = [val.select("id", F.lit("naive_mean").alias("model"), (mean - F.col(LABEL)).alias("residual"),
@@ -664,7 +664,7 @@ def final_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on all outer training rows, average effects and tree, score the outer holdout."""
     def build():
         split = outer_split(spark, data_dir)
-        train, test = _rows_of(spark, data_dir, split, "train"), _rows_of(spark, data_dir, split, "test")
+        train, test = rows_of(spark, data_dir, split, "train"), rows_of(spark, data_dir, split, "test")
         lam = chosen_lambda(inner_walk(spark, data_dir, 16))
         eff = _effects_predictions(spark, data_dir, train, test, lam, save="final_ensemble/effects").select("id", LABEL, F.col("pred").alias("e"))
         tree = outer_tree(spark, data_dir).predict(spark, test).select("id", F.col("prediction").alias("t"))

@@ -16,10 +16,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
+from ..sources.campaigns import RAW_COLUMNS
+from ..sources.snapshot import write_table
 from ..streaming import states, validated
 from ..streaming.files import is_folder
 from .stage import fingerprint
-from .tables import table_path
+from .tables import ingested, table_path
 
 
 # Layout version of the streams' state and logs; a new layout starts new checkpoints.
@@ -49,6 +51,20 @@ def stream_validated_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.read_validated(spark, p["log"])
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad or conflicting row of the export with its reasons, kept by a stream.
+
+    Rows that only the stream or only the batch ingest keeps out are written beside it; there should be none.
+    """
+    source = table_path(data_dir, "campaigns")
+    p = _paths(spark, source, "quarantine")
+    validated.start_distinct_rows(spark, source, p["log"], p["checkpoint"]).awaitTermination()
+    flagged = validated.read_flagged_rows(spark, p["log"])
+    ours, batch = flagged.select(*RAW_COLUMNS), ingested(spark, data_dir)[1].select(*RAW_COLUMNS)
+    write_table(ours.exceptAll(batch).unionByName(batch.exceptAll(ours)), f"{p['root']}/differences")
+    return flagged
+
+
 def stream_daily_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches per day and main category of the valid campaigns, kept by a stream."""
     source = table_path(data_dir, "campaigns")

@@ -104,6 +104,34 @@ def read_quarantine(spark: SparkSession, ids_log: str) -> DataFrame:
     return current.where(~_is_valid()).select(*as_text, "versions", reason.alias("reason"))
 
 
+def start_distinct_rows(spark: SparkSession, source: str, rows_log: str, checkpoint: str, files_per_batch: int | None = None,
+                        available_now: bool = True):
+    """Start the stream from ``source`` into a log that holds each distinct row once, dates as delivered."""
+    raw = file_stream(spark, RAW_SCHEMA, source, files_per_batch)
+    distinct = map_null_tokens(raw, STRING_COLUMNS).select(*RAW_COLUMNS).dropDuplicates()
+    writer = (distinct.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, batch_id, rows_log)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def flagged_rows(distinct: DataFrame) -> DataFrame:
+    """The distinct rows that the batch ingest keeps out, each with all its reasons.
+
+    Whether an id conflicts is judged over all that has arrived, so a row that was fine by itself
+    is taken back once another version of it comes.
+    """
+    conflicting = distinct.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id", F.lit(True).alias("conflicting_id"))
+    return distinct.join(conflicting, "id", "left").select(
+        *RAW_COLUMNS, parse_timestamp_ntz("launched").isNull().alias("bad_launched"), parse_date("deadline").isNull().alias("bad_deadline"),
+        F.coalesce("conflicting_id", F.lit(False)).alias("conflicting_id")).where("bad_launched or bad_deadline or conflicting_id")
+
+
+def read_flagged_rows(spark: SparkSession, rows_log: str) -> DataFrame:
+    """:func:`flagged_rows` of all rows that the stream has delivered to ``rows_log``."""
+    return flagged_rows(changelog.read_log(spark, rows_log, RAW_SCHEMA.simpleString()[7:-1].replace(":", " ")).drop(changelog.BATCH_COLUMN))
+
+
 def read_daily_launches(spark: SparkSession, launches_log: str) -> DataFrame:
     """Launch counts per day and main category, days with at least one launch."""
     current = changelog.latest(changelog.read_log(spark, launches_log, LAUNCH_SCHEMA), ["launch_day", "main_category"])
