@@ -183,8 +183,8 @@ def predict_effects(fit: EffectsFit, df: DataFrame, steps: int | None = None, pr
                     unseen: float | None = None) -> DataFrame:
     """Add ``{prefix}_{k}`` = mu + the first ``steps`` effects, for each value ``k``.
 
-    Each effect table is one row per level; it is broadcast when small. A level
-    that training never saw has the effect ``unseen``.
+    Each effect table is one row per level; it is broadcast when small. With ``unseen``
+    given, that is the effect of null levels and of those that training never saw.
     """
     steps = len(fit.features) if steps is None else steps
     spark = df.sparkSession
@@ -199,7 +199,8 @@ def predict_effects(fit: EffectsFit, df: DataFrame, steps: int | None = None, pr
     for k in ks:
         expr = F.lit(fit.mu)
         for j in range(steps):
-            expr = expr + F.coalesce(F.col(f"_p{j}_{k}"), F.lit(unseen).cast("double"))
+            effect = F.col(f"_p{j}_{k}")
+            expr = expr + (effect if unseen is None else F.coalesce(F.when(F.col(f"_lv{j}").isNotNull(), effect), F.lit(unseen)))
         preds[f"{prefix}_{k}"] = expr
     return out.withColumns(preds).drop(*[f"_lv{j}" for j in range(steps)],
                                        *[f"_p{j}_{k}" for j in range(steps) for k in ks])
