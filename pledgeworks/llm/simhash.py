@@ -189,7 +189,8 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     parts = F.ceil(F.col("n") / TREE_SIZE).cast("int")
     members = saved(dealt.join(shared, "shard").select("shard", "fingerprint", parts.alias("parts"),
                                                        F.pmod(F.xxhash64("fingerprint"), parts).cast("int").alias("part")), "shards")
-    tasks = max(1, members.count() // TASK_SIZE)
+    # A fingerprint goes to as many trees as its shard has parts.
+    tasks = max(1, (members.agg(F.sum("parts")).first()[0] or 0) // TASK_SIZE)
     # Part i of a shard is planted in trees (i, j) and asks trees (j, i): each pair of parts meets once.
     sent = members.select("fingerprint", "shard", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
         "fingerprint", F.xxhash64("shard", F.least("part", "other"), F.greatest("part", "other")).alias("tree"),
