@@ -27,6 +27,8 @@ FORMS = {
 }
 #: What may be an identifier: eight characters or more with a digit among them.
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
+#: What an identifier stands behind.
+CONTEXT = r"(?<!\p{L})\p{L}++[^\p{L}]*+$"
 #: Identifiers that are seeds by their looks: hexadecimal keys.
 KEY = "^[0-9a-f]{32,}$"
 #: The order of kinds in results; secrets are found by context only.
@@ -50,23 +52,24 @@ def _confirmed(kind: Column, found: Column) -> Column:
 def _matches(texts: DataFrame) -> DataFrame:
     """``id, kind, start, end, found, context`` of every match of a form, and of identifiers (kind ``id``).
 
-    Splitting at the matches gives the text between them, whose lengths add up to places.
+    Splitting at the matches gives the text before each, whose lengths add up to places. The context is
+    the last word before a match with all that follows it, however far away that word is.
     """
     def looked_up(kind: str, form: str) -> Column:
-        between = F.split("text", form, -1)
+        parts = F.split("text", form, -1)
+        between = F.slice(parts, F.lit(1), F.size(parts) - 1)
         return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(
             F.regexp_extract_all("text", F.lit(form), F.lit(0)).alias("found"),
             F.transform(between, lambda t: F.length(t)).alias("gap"),
-            F.transform(between, lambda t: F.substring(t, -40, 40)).alias("before")).alias("matches"))
+            F.transform(between, lambda t: F.lower(F.regexp_extract(t, CONTEXT, 0))).alias("context")).alias("matches"))
 
     rows = (texts.select("id", F.explode(F.array(*[looked_up(k, f) for k, f in {**FORMS, "id": IDENTIFIER}.items()])).alias("m"))
             .select("id", "m.kind", F.posexplode("m.matches").alias("n", "m"))
-            .select("id", "kind", "n", "m.found", "m.gap", "m.before").where("found is not null").distinct())
+            .select("id", "kind", "n", "m.found", "m.gap", "m.context").where("found is not null").distinct())
     order = Window.partitionBy("id", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("found")).over(order)
-    context = F.lower(F.regexp_extract("before", r"(\p{L}+[^\p{L}]*)$", 1))
     return (rows.withColumn("end", end)
-            .select("id", "kind", (F.col("end") - F.length("found")).alias("start"), "end", "found", context.alias("context")))
+            .select("id", "kind", (F.col("end") - F.length("found")).alias("start"), "end", "found", "context"))
 
 
 def good_contexts(edges: DataFrame, seeds: DataFrame, turns: int = TURNS, score: float = SCORE, support: int = SUPPORT) -> DataFrame:
