@@ -50,13 +50,15 @@ def escaped(text: Column) -> Column:
 
 
 def render(messages: DataFrame) -> DataFrame:
-    """``conv_id, message, rendered, loss_start, loss_end``: a part of the chat's text for each message.
+    r"""``conv_id, message, rendered, loss_start, loss_end``: a part of the chat's text for each message.
 
     The loss mask is in code points of ``rendered``, end exclusive: an assistant's text without its marks, nothing
-    for other roles. A role outside the template is put before its text, up to the first line end.
+    for other roles. A role outside the template is put before its text, up to the first line end; its own line ends are
+    written as ``\n``, and its backslashes twice.
     """
     text, role = escaped(F.coalesce("text", F.lit(""))), F.coalesce("role", F.lit(""))
-    body = F.when(role.isin(*MARKS), text).otherwise(F.concat(escaped(F.translate(role, "\n", " ")), F.lit("\n"), text))
+    one_line = F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+    body = F.when(role.isin(*MARKS), text).otherwise(F.concat(escaped(one_line), F.lit("\n"), text))
     before, after = F.lit(OTHER[0]), F.lit(OTHER[1])
     for name, (a, b) in MARKS.items():
         before, after = F.when(role == name, a).otherwise(before), F.when(role == name, b).otherwise(after)
@@ -75,7 +77,7 @@ def read_turns(rendered: str) -> list[tuple[str, str]]:
         role, text = m.lastgroup, m[m.lastgroup]
         if role == "other":
             role, _, text = text.partition("\n")
-            role = UNESCAPE.sub(r"\1\2", role)
+            role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], UNESCAPE.sub(r"\1\2", role))
         turns.append((role, UNESCAPE.sub(r"\1\2", text)))
     return turns
 

@@ -162,6 +162,15 @@ def test_contexts_of_known_keys_find_others(spark):
     assert masked[9].text == 'so token = "[SECRET]" it is' and masked[10].text == texts[10] and masked[9].id == "x"
 
 
+def test_contexts_reach_back_to_the_last_word(spark):
+    # Made-up keys far behind their word; the last one has no form that says so.
+    gap = " " + "-" * 90 + " "
+    texts = [f"{prose(5)} token{gap}{random.Random(i).getrandbits(160):040x} end" for i in range(8)] + [f"{prose(5)} token{gap}zz-made-up-77 end"]
+    spans = pii.find_spans(frame(spark, texts)).where("kind = 'secret'").collect()
+    assert {r.id for r in spans} == set(range(9))
+    assert {texts[r.id][r.start:r.end] for r in spans if r.id == 8} == {"zz-made-up-77"}
+
+
 def test_contexts_of_fixed_forms_find_others(spark):
     # Made-up numbers and addresses: the last of each has no fixed form.
     texts = [f"{prose(5)} phone: +49 30 {1234567 + i} {prose(5)} mail to user{i}2345@example.org {prose(5)}" for i in range(9)]
@@ -320,6 +329,14 @@ def test_events_fold_into_messages_and_render_reversibly(spark):
     assert digest[1].loss_sha256 == hashlib.sha256(b"<\\/s>[/OUT]\\</s>").hexdigest() and digest[1].formatted_chars == len(whole)
 
 
+def test_roles_of_any_form_come_back(spark):
+    # Made-up roles with line ends, backslashes and the template's own marks.
+    roles = ["a\nb", "a\\nb", "\\", "\n", "[INST]", "[\\INST]\n</s>", "x\\\n"]
+    rows = spark.createDataFrame([(1, i, role, "said\n\\n") for i, role in enumerate(roles)], "conv_id bigint, message int, role string, text string")
+    whole = "".join(r.rendered for r in chat.render(rows).orderBy("message").collect())
+    assert chat.read_turns(whole) == [(role, "said\n\\n") for role in roles]
+
+
 # --- vectors
 
 @pytest.mark.parametrize("blocks", [None, (37, 11)])
