@@ -40,3 +40,16 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module")
+def quick_trees(spark):
+    """Trees tuned on 2 resamples instead of all, with stage tables of their own that no other run reads."""
+    from pledgeworks.plans import modelling
+    from pledgeworks.session import RUN_SETTING
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(modelling.tune_tree, "__defaults__", (2, *modelling.tune_tree.__defaults__[1:]))
+        spark.conf.set(RUN_SETTING, "quick-trees")
+        yield
+        spark.conf.unset(RUN_SETTING)
