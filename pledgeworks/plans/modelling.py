@@ -56,7 +56,7 @@ TREE_SPEC = TreeSpec(
 CP_GRID = [i * 0.001 / 99 for i in range(100)]
 TREE_RESAMPLES = 25
 # Resample trees fitted at the same time (concurrent Spark jobs).
-TREE_PARALLELISM = 4
+TREE_PARALLELISM = 8
 
 
 def _inputs(data_dir: str) -> list[str]:
@@ -423,13 +423,15 @@ class FittedTree:
 def _tuned_tree(spark: SparkSession, data_dir: str, name: str, train_fn) -> tuple[FittedTree, DataFrame]:
     """Tune ``cp`` by resampling, refit on all the training rows, and keep both on disk."""
     base = _stage_dir(spark, data_dir, name)
+    # Each resample reads the training rows several times, so they are joined with their split once.
+    train = lambda: _stage(spark, data_dir, f"{name}_train", train_fn)
     scores = stage_table(spark, f"{name}_cp", _inputs(data_dir), lambda: spark.createDataFrame(
-        [(cp, s) for cp, s in tune_tree(spark, train_fn(), f"{base}/resamples")], "cp double, rmse double"))
+        [(cp, s) for cp, s in tune_tree(spark, train(), f"{base}/resamples")], "cp double, rmse double"))
     ordered = sorted(scores.collect(), key=lambda r: (r["rmse"], -r["cp"]))
     cp = float(ordered[0]["cp"])
     model_path = f"{base}/model"
     if not is_written(spark, f"{model_path}/metadata"):
-        fit_tree(train_fn(), TREE_SPEC, model_path)
+        fit_tree(train(), TREE_SPEC, model_path)
     return FittedTree(spark, model_path, cp), scores
 
 
