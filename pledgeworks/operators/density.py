@@ -1,9 +1,10 @@
 """Gaussian kernel density on a fixed grid, summed directly.
 
-Each value is sent only to the grid points within ``cut`` bandwidths; with
-the default cut of 40 bandwidths every skipped term is below the smallest
-double, so the sums equal the full sums. The sums are partial aggregates,
-so the exploded rows never cross the network.
+Equal values are counted first, as amounts and days repeat far more often than
+they are new. Each distinct value is then sent only to the grid points
+within ``REACH`` bandwidths: a term left out is below 1.3e-14 of the peak that the
+value adds. The sums are partial aggregates, so the exploded rows never cross
+the network.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from .joins import join_null_safe
 
-FULL_PRECISION_CUT = 40.0
+#: Bandwidths from a value to the last grid point that it adds to.
+REACH = 8.0
 
 
 def _lit(x) -> Column:
@@ -29,7 +31,7 @@ def grid_value(lo, step, i: Column, digits: int = 10) -> Column:
 
 def kernel_density(df: DataFrame, keys: list[str], value: str, lo, step, n_grid,
                    bandwidth: float, weight: str | None = None,
-                   cut: float = FULL_PRECISION_CUT) -> DataFrame:
+                   reach: float = REACH) -> DataFrame:
     """``keys, i, g, m, count, density`` for every grid point of every group.
 
     ``count(g) = sum_w w * phi((g - x) / h) / h`` over the group's values and
@@ -38,14 +40,15 @@ def kernel_density(df: DataFrame, keys: list[str], value: str, lo, step, n_grid,
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     base = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"), w.alias("_w"))
-    reach = F.lit(cut * bandwidth)
-    i_lo = F.greatest(F.lit(0), F.ceil((F.col("_x") - reach - _lit(lo)) / _lit(step)).cast("int"))
-    i_hi = F.least(_lit(n_grid).cast("int") - 1, F.floor((F.col("_x") + reach - _lit(lo)) / _lit(step)).cast("int"))
-    near = base.where(i_lo <= i_hi).select(*keys, "_x", "_w", F.explode(F.sequence(i_lo, i_hi)).alias("i"))
+    counted = base.groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
+    width = F.lit(reach * bandwidth)
+    i_lo = F.greatest(F.lit(0), F.ceil((F.col("_x") - width - _lit(lo)) / _lit(step)).cast("int"))
+    i_hi = F.least(_lit(n_grid).cast("int") - 1, F.floor((F.col("_x") + width - _lit(lo)) / _lit(step)).cast("int"))
+    near = counted.where(i_lo <= i_hi).select(*keys, "_x", "_w", F.explode(F.sequence(i_lo, i_hi)).alias("i"))
     z = (grid_value(lo, step, F.col("i")) - F.col("_x")) / F.lit(bandwidth)
     kern = F.col("_w") * F.exp(-(z * z) / 2) / F.lit(bandwidth * math.sqrt(2 * math.pi))
     sums = near.groupBy(*keys, "i").agg(F.sum(kern).alias("count"))
-    totals = base.groupBy(*keys).agg(F.sum("_w").alias("m"))
+    totals = counted.groupBy(*keys).agg(F.sum("_w").alias("m"))
     grid = totals.select(*keys, "m", F.explode(F.sequence(F.lit(0), _lit(n_grid).cast("int") - 1)).alias("i"))
     out = join_null_safe(grid, sums, [*keys, "i"], "left")
     return out.select(*keys, "i", grid_value(lo, step, F.col("i")).alias("g"), "m",
