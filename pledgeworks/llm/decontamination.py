@@ -4,8 +4,8 @@ Of the k-word grams in every run of consecutive grams only those with the
 smallest hash are kept, on both sides. Two texts that share a span of
 ``window`` words share every gram in it, so they keep at least one gram in
 common: no shared span of that length goes unnoticed. A kept gram of a
-document that also occurs in the benchmark is then extended word by word to the
-windows around it.
+document that also occurs in the benchmark is then extended to the windows around
+it, which are joined with the benchmark's distinct windows.
 
 What is sent to all executors is a bit map of fixed size. It only thins out
 the grams of the documents; those left are joined with the benchmark's grams.
@@ -100,21 +100,37 @@ def _scanned(df: DataFrame, id_col: str, text_col: str, name: str, **options) ->
                  name)
 
 
+def _windows(grams_: DataFrame, window: int, gram: int, *kept: str) -> DataFrame:
+    """``start, length, print`` of each window that holds a kept gram; equal windows have equal prints.
+
+    A short item, and what may equal it in a document, is one window.
+    """
+    return grams_.selectExpr(*kept, f"""
+        inline(if(length < 0,
+            array(named_struct('start', place, 'length', -length, 'print', unhex(md5(array_join(around, ' '))))),
+            transform(filter(sequence(0, {window - gram}), back -> back <= before and size(around) >= before - back + {window}),
+                back -> named_struct('start', place - back, 'length', {window},
+                                     'print', unhex(md5(array_join(slice(around, before - back + 1, {window}), ' ')))))))""")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
-               gram: int = GRAM) -> tuple[DataFrame, DataFrame]:
-    """``(texts, leaks)``: words per text, and each benchmark window that a text repeats.
+               gram: int = GRAM) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(texts, leaks, sources)``: words per text, the benchmark windows that it repeats, and whose they are.
 
     ``texts`` has ``id, n_words``, a row for each document; ``leaks`` has ``id,
-    item, start, length`` in words, each once. An item of fewer than ``window``
-    words, but not none, is one window. Null and empty texts have no words
+    source, start, length`` in words, each place once; ``sources`` has ``source,
+    items``, a row for each set of items that have a window in common. A
+    stem that thousands of items share thus adds one row to a document, not thousands.
+
+    An item of fewer than ``window`` words, but not none, is one window. Null and empty texts have no words
     and no leaks, as has everything beside an empty benchmark. Rows that repeat
     an id are taken as parts of one document. Other columns are not read.
     """
     spark = docs.sparkSession
     items = _scanned(benchmark, item_col, item_text_col, "benchmark-grams",
                      window=window, gram=gram, short=None, known=None)
-    entries = items.select(F.col("id").alias("item"), F.inline("grams")).withColumnRenamed("place", "item_place")
+    entries = items.select(F.col("id").alias("item"), F.inline("grams"))
     short = [-r[0] for r in entries.where("length < 0").select("length").distinct().collect()]  # below a window: few
     slot = F.col("gram").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
     bits = (entries.groupBy(F.shiftright(slot, 3).alias("byte"))
@@ -129,19 +145,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     texts = saved(rows.mapInArrow(scan, f"id {kind}, n_words bigint, grams {GRAMS}"), "document-grams")
-    pairs = (texts.select("id", F.inline("grams"))
-             .join(entries.select("item", "gram", "length", F.col("before").alias("item_before"),
-                                  F.col("around").alias("item_around")), ["gram", "length"]))
-    # Extend: the windows that hold the gram and are equal in both texts; a short item is one window.
-    whole = pairs.where("length < 0 and around = item_around").selectExpr("id", "item", "place as start", "-length as length")
-    extended = pairs.where("length > 0").select(
-        "id", "item", F.explode(F.expr(f"""
-            transform(filter(sequence(0, {window - gram}), back ->
-                back <= before and back <= item_before
-                and size(around) >= before - back + {window}
-                and slice(around, before - back + 1, {window}) = slice(item_around, item_before - back + 1, {window})),
-                back -> place - back)""")).alias("start"), F.lit(window).alias("length"))
-    return texts.select("id", "n_words"), whole.unionByName(extended).distinct()
+
+    wanted = saved(_windows(entries, window, gram, "item").groupBy("print").agg(F.array_sort(F.collect_set("item")).alias("items"))
+                   .withColumn("source", F.md5(F.to_json("items"))), "benchmark-windows")
+    met = texts.select("id", F.inline("grams")).join(entries.select("gram", "length").distinct(), ["gram", "length"], "left_semi")
+    leaks = (_windows(met, window, gram, "id").join(wanted.select("print", "source"), "print")
+             .select("id", "source", "start", "length").distinct())
+    return texts.select("id", "n_words"), leaks, wanted.select("source", "items").dropDuplicates(["source"])
 
 
 def covered_words(leaks: DataFrame) -> DataFrame:
@@ -149,8 +159,7 @@ def covered_words(leaks: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     fresh = end - F.greatest("start", F.coalesce(F.max(end).over(earlier), F.lit(0)))
-    return (leaks.select("id", "start", "length").distinct()
-            .select("id", F.greatest(fresh, F.lit(0)).alias("fresh"))
+    return (leaks.select("id", F.greatest(fresh, F.lit(0)).alias("fresh"))
             .groupBy("id").agg(F.sum("fresh").cast("bigint").alias("n_hit")))
 
 
@@ -160,9 +169,10 @@ def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``items_sha256`` is of the item ids as strings, sorted and joined by commas. Rows that repeat
     an id each return a row for their own text.
     """
-    texts, leaks = find_leaks(keyed(docs, "doc_id", "text"), benchmark, "row")
+    texts, leaks, sources = find_leaks(keyed(docs, "doc_id", "text"), benchmark, "row")
     leaks = saved(leaks, "leaks")
-    items = leaks.groupBy("id").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
+    items = (leaks.select("id", "source").distinct().join(sources, "source")
+             .groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.col("items").cast("array<string>"))))).alias("items")))
     found = covered_words(leaks).join(items, "id")
     return (texts.join(found, "id", "left")
             .select(F.col("id.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
