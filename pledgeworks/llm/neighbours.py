@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from .tables import saved
 
-#: Vectors in a block of candidates and of queries, on average.
-CANDIDATES, QUERIES = 65536, 16384
+#: Numbers in a block of candidates, which a task holds in memory, and queries in a block at most, for their heaps.
+CELLS, QUERIES = 1 << 24, 65536
+#: Candidates that are worth a task of their own while some cores have none.
+LEAST = 4096
 #: Rows multiplied at once inside a tile.
 STEP_CANDIDATES, STEP_QUERIES = 8192, 256
 
@@ -71,6 +73,14 @@ def _tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
                      "score": np.array([s for h in heaps for s, _ in h], np.float64)}, schema=kind)
 
 
+def _blocks(n: int, asking: int, width: int, cores: int) -> tuple[int, int]:
+    """Numbers of candidate and query blocks: as few as memory allows, since each block is copied once for
+    every block on the other side, but enough to keep all cores at work."""
+    fitting = max(1, CELLS // max(1, width))
+    c_blocks, q_blocks = -(-n // fitting) or 1, -(-asking // min(QUERIES, fitting)) or 1
+    return max(c_blocks, min(-(-cores // q_blocks), n // LEAST)), q_blocks
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the k largest inner products of each query with all other vectors.
 
@@ -85,8 +95,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id"
             .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & sound).withColumn("width", F.size("vector"))
             .dropDuplicates(["id", "vector"]))
     rows = saved(rows, "vectors")
-    n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    c_blocks, q_blocks = -(-n // CANDIDATES) or 1, -(-asking // QUERIES) or 1
+    n, asking, width = rows.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.max("width"), F.lit(1))).first()
+    c_blocks, q_blocks = _blocks(n, asking, width, vectors.sparkSession.sparkContext.defaultParallelism)
     numbers = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     deal = lambda salt, count: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(count)).cast("int")
     candidates = rows.select("id", "vector", "width", deal("candidate", c_blocks).alias("c"), numbers(q_blocks).alias("q"))
