@@ -124,6 +124,17 @@ def test_leaks_equal_a_plain_search(spark):
         assert row.items_sha256 == hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
 
 
+def test_a_shared_stem_adds_one_row_for_each_place(spark):
+    stem = " ".join(PASSAGE.split()[:12])
+    bench = spark.createDataFrame([(i, f"{stem} w{i}") for i in range(200)], "item_id bigint, text string")
+    docs = frame(spark, [f"so {stem} it was", f"{stem} w7", "none"])
+    _, leaks, sources = decontamination.find_leaks(docs, bench)
+    assert sorted((r.id, r.start) for r in leaks.collect()) == [(0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (1, 3)]
+    assert sources.where("size(items) > 1").count() == 1
+    got = {r.doc_id: (r.n_items, r.n_hit) for r in decontamination.leak_report(docs, bench).collect()}
+    assert got == {0: (200, 12), 1: (200, 13), 2: (0, 0)}
+
+
 def test_nothing_leaks_from_an_empty_benchmark(spark):
     bench = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.drop_leaking(frame(spark, ODD), bench).count() == len(ODD)
@@ -339,11 +350,11 @@ def test_roles_of_any_form_come_back(spark):
 
 # --- vectors
 
-@pytest.mark.parametrize("blocks", [None, (37, 11)])
+@pytest.mark.parametrize("blocks", [None, (37 * 8, 11, 4096), (1 << 24, 65536, 9)])
 def test_nearest_equal_a_full_search(spark, monkeypatch, blocks):
     if blocks:
-        monkeypatch.setattr(neighbours, "CANDIDATES", blocks[0])
-        monkeypatch.setattr(neighbours, "QUERIES", blocks[1])
+        for name, value in zip(("CELLS", "QUERIES", "LEAST"), blocks):
+            monkeypatch.setattr(neighbours, name, value)
     rng = np.random.default_rng(1)
     vectors = [v.astype(np.float32).tolist() for v in rng.normal(size=(150, 8))] + [[1.0] * 8] * 50
     odd = [None, [], [0.0] * 8, [float("nan")] * 8, [None] * 8, [float("inf")] + [1.0] * 7]
@@ -357,3 +368,15 @@ def test_nearest_equal_a_full_search(spark, monkeypatch, blocks):
         scores = (x * x[q]).sum(axis=1)
         want = [i for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:7]
         assert [(r, v) for r, v, _ in sorted(found)] == list(enumerate(want, 1))
+
+
+def test_nothing_is_near_in_an_empty_table(spark):
+    rows = spark.createDataFrame([], "vec_id bigint, embedding array<float>, score string")
+    assert neighbours.nearest(rows, F.lit(True), 3).collect() == []
+
+
+def test_blocks_use_all_cores_and_then_few_copies():
+    assert neighbours._blocks(0, 0, 1, 8) == (1, 1)
+    assert neighbours._blocks(10_000, 500, 64, 8) == (2, 1)
+    assert neighbours._blocks(100_000, 5_000, 64, 8) == (8, 1)
+    assert neighbours._blocks(100_000_000, 5_000_000, 64, 8) == (382, 77)
