@@ -25,7 +25,7 @@ from .tables import ingested, table_path
 
 
 # Layout version of the streams' state and logs; a new layout starts new checkpoints.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def _paths(spark: SparkSession, source: str, name: str) -> dict[str, str]:

@@ -24,13 +24,6 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def has_log(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The log's rows; with ``schema`` (all but the batch id) also while no batch has written any."""
     reader = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint") if schema else spark.read

@@ -6,9 +6,10 @@ state is spread by the row hash), and the distinct rows are counted per id.
 An id is kept while it carries exactly one distinct row whose dates parse;
 when a different row for a kept id arrives later, the id moves to the
 quarantine and leaves the result. Each batch's changed ids go to a change
-log (see :mod:`.changelog`), and the daily launch counts are kept as a
-second change log updated by signed deltas, so a late row adds to its own
-day and a retracted id is subtracted from the day it was counted on.
+log (see :mod:`.changelog`). A second log holds by how much each batch changes
+the daily launch counts, so a late row adds to its own day, a retracted id is
+subtracted from the day it was counted on, and a batch costs what its own rows cost,
+however long the stream has run.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from . import changelog
 from .files import file_stream
 
 EPOCH_DAY = "1970-01-01"
-LAUNCH_COLUMNS = ["launch_day", "main_category", "n"]
-LAUNCH_SCHEMA = "launch_day date, main_category string, n bigint"
+LAUNCH_SCHEMA = "launch_day date, main_category string, change bigint"
 
 
 def id_versions(raw: DataFrame) -> DataFrame:
@@ -48,25 +48,23 @@ def _launch_key(df: DataFrame) -> DataFrame:
             .where(F.col("launch_day") != F.lit(EPOCH_DAY).cast("date")))
 
 
-def _update_launches(spark: SparkSession, batch_id: int, ids_log: str, launches_log: str) -> None:
-    """Apply batch ``batch_id`` of the id log to the daily counts as signed deltas."""
+def _write_launch_changes(spark: SparkSession, batch_id: int, ids_log: str, launches_log: str) -> None:
+    """Write by how much batch ``batch_id`` of the id log changes each daily count.
+
+    An id with one distinct row is new, so only those that now carry more can have counted
+    before. Earlier batches are read for these alone, and not at all when there are none.
+    """
     log = changelog.read_log(spark, ids_log)
-    changed = log.where(F.col(changelog.BATCH_COLUMN) == batch_id).drop(changelog.BATCH_COLUMN)
-    before = changelog.latest(
-        log.where(F.col(changelog.BATCH_COLUMN) < batch_id).join(changed.select("id"), "id", "left_semi"), ["id"])
-    deltas = (_launch_key(changed).withColumn("d", F.lit(1))
-              .unionByName(_launch_key(before).withColumn("d", F.lit(-1)))
-              .groupBy("launch_day", "main_category").agg(F.sum("d").alias("d"))
-              .where(F.col("d") != 0))
-    keys = ["launch_day", "main_category"]
-    if changelog.has_log(spark, launches_log):
-        old = changelog.latest(
-            changelog.read_log(spark, launches_log, LAUNCH_SCHEMA).where(F.col(changelog.BATCH_COLUMN) < batch_id), keys)
-        counts = (deltas.join(old, [deltas[k].eqNullSafe(old[k]) for k in keys], "left")
-                  .select(*[deltas[k] for k in keys], (F.coalesce(old["n"], F.lit(0)) + deltas["d"]).alias("n")))
-    else:
-        counts = deltas.select(*keys, F.col("d").cast("long").alias("n"))
-    changelog.write_batch(counts, batch_id, launches_log)
+    changed = log.where(F.col(changelog.BATCH_COLUMN) == batch_id)
+    changes = _launch_key(changed).withColumn("change", F.lit(1))
+    conflicting = changed.where("versions > 1").select("id")
+    if not conflicting.isEmpty():
+        earlier = (log.where(F.col(changelog.BATCH_COLUMN) < batch_id)
+                   .select("id", "versions", "launched", "deadline", "main_category", changelog.BATCH_COLUMN)
+                   .join(conflicting, "id", "left_semi"))
+        changes = changes.unionByName(_launch_key(changelog.latest(earlier, ["id"])).withColumn("change", F.lit(-1)))
+    changelog.write_batch(changes.groupBy("launch_day", "main_category").agg(F.sum("change").alias("change")).where("change != 0"),
+                          batch_id, launches_log)
 
 
 def start_validated_campaigns(spark: SparkSession, source: str, ids_log: str, checkpoint: str,
@@ -78,7 +76,7 @@ def start_validated_campaigns(spark: SparkSession, source: str, ids_log: str, ch
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, batch_id, ids_log)
         if launches_log:
-            _update_launches(spark, batch_id, ids_log, launches_log)
+            _write_launch_changes(spark, batch_id, ids_log, launches_log)
 
     writer = (versions.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -134,5 +132,5 @@ def read_flagged_rows(spark: SparkSession, rows_log: str) -> DataFrame:
 
 def read_daily_launches(spark: SparkSession, launches_log: str) -> DataFrame:
     """Launch counts per day and main category, days with at least one launch."""
-    current = changelog.latest(changelog.read_log(spark, launches_log, LAUNCH_SCHEMA), ["launch_day", "main_category"])
-    return current.where(F.col("n") > 0).select(*LAUNCH_COLUMNS)
+    changes = changelog.read_log(spark, launches_log, LAUNCH_SCHEMA)
+    return changes.groupBy("launch_day", "main_category").agg(F.sum("change").alias("n")).where("n > 0")
