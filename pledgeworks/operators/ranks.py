@@ -37,54 +37,63 @@ def order_key(v: Column, per_doubling: int = BUCKETS_PER_DOUBLING) -> Column:
             .otherwise(F.lit(0))).cast("long")
 
 
-def ranked_values(df: DataFrame, keys: list[str], value: str,
-                  bucket: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rank the distinct non-null values of ``value`` within each group.
+def bucket_counts(df: DataFrame, keys: list[str], value: str, bucket: Column | None = None,
+                  weight: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Count the distinct non-null values of ``value`` within each group, and place them in buckets.
 
-    Returns ``(values, buckets)``:
+    Returns ``(counts, buckets)``:
 
-    * ``values``: ``keys, value, _b, c, rank_lo, rank_hi`` -- ``c`` copies of the
-      value occupy ranks ``rank_lo..rank_hi`` (1-based) of the sorted group;
+    * ``counts``: ``keys, value, _b, c`` -- ``c`` copies of the value;
     * ``buckets``: ``keys, _b, _bn, _off, n`` -- bucket sizes, their offsets
       and the group size ``n``.
 
     ``bucket`` must not decrease with ``value``; by default it is
-    :func:`order_key` of a numeric value.
+    :func:`order_key` of a numeric value. With ``weight``, each row stands for that many copies.
     """
     b = bucket if bucket is not None else order_key(F.col(value))
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+              .groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("c"))
               .withColumn("_b", b))
-    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = counts.withColumn("_cum", F.sum("c").over(within))
-
     buckets = counts.groupBy(*keys, "_b").agg(F.sum("c").alias("_bn"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (buckets
                .withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
                .withColumn("n", F.sum("_bn").over(Window.partitionBy(*keys))))
+    return counts, buckets
+
+
+def _running(keys: list[str], value: str) -> Column:
+    """Copies up to each value within its bucket."""
+    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("c").over(within)
+
 
-    ranked = join_null_safe(values, buckets.select(*keys, "_b", "_off"), [*keys, "_b"])
-    ranked = (ranked.withColumn("rank_hi", F.col("_off") + F.col("_cum"))
-              .withColumn("rank_lo", F.col("rank_hi") - F.col("c") + 1)
-              .drop("_cum", "_off"))
-    return ranked, buckets
+def ranked_values(df: DataFrame, keys: list[str], value: str, bucket: Column | None = None) -> DataFrame:
+    """``keys, value, _b, c, rank_lo, rank_hi`` and the group size ``n`` for each distinct non-null value.
+
+    Its ``c`` copies occupy ranks ``rank_lo..rank_hi`` (1-based) of the sorted group.
+    """
+    counts, buckets = bucket_counts(df, keys, value, bucket)
+    ranked = join_null_safe(counts.withColumn("_cum", _running(keys, value)), buckets.select(*keys, "_b", "_off", "n"), [*keys, "_b"])
+    return (ranked.withColumn("rank_hi", F.col("_off") + F.col("_cum"))
+            .withColumn("rank_lo", F.col("rank_hi") - F.col("c") + 1)
+            .drop("_cum", "_off"))
 
 
-def values_at_ranks(values: DataFrame, buckets: DataFrame, keys: list[str], value: str,
+def values_at_ranks(counts: DataFrame, buckets: DataFrame, keys: list[str], value: str,
                     targets: DataFrame) -> DataFrame:
-    """The value at rank ``k`` for each target row ``(keys..., stat, k)``.
+    """The value at rank ``k`` for each target row ``(keys..., stat, k)``, from :func:`bucket_counts`.
 
     Targets are first matched to the bucket holding their rank (a join of two
-    small tables), then joined to the ranked values on ``(keys, bucket)``, so
-    even a huge group is spread over many tasks.
+    small tables). Only the values of those buckets are then sorted, so the
+    rest of a group, however large, is counted but never ranked.
     """
     tb = join_null_safe(targets, buckets.select(*keys, "_b", "_bn", "_off"), keys)
     tb = tb.where((F.col("k") > F.col("_off")) & (F.col("k") <= F.col("_off") + F.col("_bn")))
-    hit = join_null_safe(values.select(*keys, "_b", value, "rank_lo", "rank_hi"),
-                         tb.select(*keys, "_b", "stat", "k"), [*keys, "_b"])
-    hit = hit.where((F.col("k") >= F.col("rank_lo")) & (F.col("k") <= F.col("rank_hi")))
-    return hit.select(*keys, "stat", "k", F.col(value).alias("value"))
+    wanted = tb.groupBy(*keys, "_b").agg(F.collect_list(F.struct("stat", "k", (F.col("k") - F.col("_off")).alias("place"))).alias("_wanted"))
+    hit = join_null_safe(counts.select(*keys, "_b", value, "c"), wanted, [*keys, "_b"])
+    hit = hit.withColumn("_cum", _running(keys, value)).select(*keys, F.col(value).alias("value"), "c", "_cum", F.inline("_wanted"))
+    return hit.where((F.col("place") > F.col("_cum") - F.col("c")) & (F.col("place") <= F.col("_cum"))).select(*keys, "stat", "k", "value")
 
 
 def row_ranks(df: DataFrame, keys: list[str], order: list[str], bucket: Column,

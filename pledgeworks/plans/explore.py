@@ -22,7 +22,7 @@ from ..operators.quantiles import exact_median, linear_quantiles
 from ..operators.ranks import row_ranks, top_n_with_ties
 from ..sources.snapshot import snapshot
 from .prepare import kept_rows, prepared_campaigns
-from .stage import output_path
+from .stage import output_path, stage_table
 from .tables import ingested, rates, table_path
 
 MONEY = ["goal_usd", "pledged_usd"]
@@ -78,33 +78,43 @@ def _outcome_counts(df: DataFrame, keys: list[str]) -> DataFrame:
         F.count_if(~F.col("goal_reached")).alias("n_missed"))
 
 
-def segment_profile_table(prepared: DataFrame, approximate: bool = False) -> DataFrame:
-    """Counts by outcome and money medians with intervals per dimension level."""
-    long = by_dimension(prepared, ["goal_reached", *MONEY])
+def _segment_row(counts: DataFrame, ci: DataFrame) -> DataFrame:
     keys = ["dimension", "level"]
-    counts = _outcome_counts(long, keys)
-    money = _money_long(long, keys)
-    if approximate:
-        ci = approx_median_ci(money, [*keys, "measure"], "value")
-    else:
-        ci = median_ci(money, [*keys, "measure"], "value")
-    wide = _wide_intervals(ci, keys)
-    out = join_null_safe(counts, wide, keys, "left")
-    return out.select(
-        "dimension", "level", F.col("n").cast("long"), F.col("n_reached").cast("long"),
-        F.col("n_missed").cast("long"), "goal_median", "goal_ci_low", "goal_ci_high",
-        "pledged_median", "pledged_ci_low", "pledged_ci_high")
+    return join_null_safe(counts, _wide_intervals(ci, keys), keys, "left").select(
+        *keys, F.col("n").cast("long"), F.col("n_reached").cast("long"), F.col("n_missed").cast("long"),
+        "goal_median", "goal_ci_low", "goal_ci_high", "pledged_median", "pledged_ci_low", "pledged_ci_high")
+
+
+def counted_values(prepared: DataFrame) -> DataFrame:
+    """How often each amount occurs per dimension level and outcome: ``dimension, level, goal_reached, measure, value, c``."""
+    keys = ["dimension", "level", "goal_reached"]
+    return (_money_long(by_dimension(prepared, ["goal_reached", *MONEY]), keys)
+            .groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("c")))
+
+
+def segment_profile_table(counted: DataFrame) -> DataFrame:
+    """Counts by outcome and money medians with intervals per dimension level, from :func:`counted_values`."""
+    n = lambda which: F.coalesce(F.sum(F.when(which, F.col("c"))), F.lit(0))
+    counts = counted.where(F.col("measure") == MONEY[0]).groupBy("dimension", "level").agg(
+        F.sum("c").alias("n"), n(F.col("goal_reached")).alias("n_reached"), n(~F.col("goal_reached")).alias("n_missed"))
+    return _segment_row(counts, median_ci(counted, ["dimension", "level", "measure"], "value", weight="c"))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts by outcome and median goal and pledge with intervals, per dimension level; writes the table."""
+    """Counts by outcome and median goal and pledge with intervals, per dimension level; writes the table.
+
+    The rows are spread over the dimensions once; all figures come from the counted values.
+    """
     inputs = [table_path(data_dir, "campaigns"), table_path(data_dir, "fx_rates")]
-    return snapshot(spark, segment_profile_table(prepared_campaigns(spark, data_dir)), output_path(spark, inputs, "segment_profile"))
+    counted = stage_table(spark, "segment_values", inputs, lambda: counted_values(prepared_campaigns(spark, data_dir)))
+    return snapshot(spark, segment_profile_table(counted), output_path(spark, inputs, "segment_profile"))
 
 
 def approx_median_ci_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment profile with sketch-based medians and intervals, for very large tables."""
-    return segment_profile_table(prepared_campaigns(spark, data_dir), approximate=True)
+    keys = ["dimension", "level"]
+    long = by_dimension(prepared_campaigns(spark, data_dir), ["goal_reached", *MONEY])
+    return _segment_row(_outcome_counts(long, keys), approx_median_ci(_money_long(long, keys), [*keys, "measure"], "value"))
 
 
 def profile_errors(exact: DataFrame, approximate: DataFrame) -> DataFrame:
