@@ -2,9 +2,9 @@
 
 Equal values are counted first, as amounts and days repeat far more often than
 they are new. Each distinct value is then sent only to the grid points
-within ``REACH`` bandwidths: a term left out is below 1.3e-14 of the peak that the
-value adds. The sums are partial aggregates, so the exploded rows never cross
-the network.
+within ``REACH`` bandwidths. Every term left out is below the smallest double, so
+the sums are whole even far from all values. They are partial aggregates, so
+the exploded rows never cross the network.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .joins import join_null_safe
 
 #: Bandwidths from a value to the last grid point that it adds to.
-REACH = 8.0
+REACH = 40.0
 
 
 def _lit(x) -> Column:
