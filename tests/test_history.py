@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pledgeworks.plans.competition import rivals
 from pledgeworks.plans.history import dated_states, odds
@@ -15,6 +16,16 @@ DAY = dt.date(2017, 5, 1)
 T0 = dt.datetime(2018, 1, 2)
 
 
+def test_rivals_are_never_broadcast(spark, tmp_path, capsys):
+    # Few columns of a compressed table look small, however many campaigns it holds.
+    day = F.date_add(F.lit(dt.date(2015, 1, 1)), (F.col("id") % 50).cast("int"))
+    spark.range(2000).select("id", F.lit("c").alias("true_category"), day.alias("start_date"), F.date_add(day, 30).alias("end_date")).write.parquet(f"{tmp_path}/t")
+    capsys.readouterr()
+    rivals(spark.read.parquet(f"{tmp_path}/t")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") >= 2
+
+
 def test_rivals_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(2)
     rows = [(1, "x", 0, 9), (2, "x", 9, 11), (3, "x", 9, 19), (4, "y", 5, 6)]
