@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pledgeworks.plans import modelling
 
@@ -97,3 +98,12 @@ def test_compared_models_are_scored_on_the_inner_holdout(spark, small_dir, rows)
     assert len(got) == 22 and got.rmse.notna().all()
     assert got.rmse["naive_mean"] == rmse(train.mean() - held) and got.rmse["naive_median"] == rmse(train.median() - held)
     assert got.rmse["ensemble"] <= (got.rmse["tree"] + got.rmse["effects_16"]) / 2
+
+
+def test_levels_of_rows_are_never_joined_back(spark, capsys):
+    # A row has 16 levels, so a join by row would shuffle the table 16 times over.
+    row = spark.range(50).select("id", F.lit(1.5).alias("pledged_log"), *[(F.col("id") % (i + 2)).alias(f) for i, f in enumerate(modelling.FEATURES)])
+    capsys.readouterr()
+    modelling.single_effects_table(row, 5.0).explain()
+    assert "Join" not in capsys.readouterr().out
+    assert modelling.single_effects_table(row, 5.0).agg(F.sum("n")).first()[0] == 50 * 16
