@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pledgeworks.operators import branches
 from pledgeworks.operators.intervals import approx_median_ci, median_ci
-from pledgeworks.operators.tree import NodeTable, grown_leaves, prune, pruned_ends, splits
+from pledgeworks.operators.tree import NodeTable, TreeSpec, grown_leaves, prune, pruned_ends, splits
 from pledgeworks.plans import modelling
 
 
@@ -68,6 +69,39 @@ def test_all_complexities_at_once_equal_each_alone():
     assert len(np.unique(got[:, 0])) > len(np.unique(got[:, 3])) > len(np.unique(got[:, -1])) == 1
 
 
+def test_a_tree_is_the_same_in_one_branch_or_in_many(spark, small_dir, tmp_path, monkeypatch):
+    rows = modelling.modelling_rows(spark, small_dir)
+    weights = [modelling.poisson_weight("id", 1, i) for i in range(2)]
+    found = []
+    for size in (10**6, 100):
+        monkeypatch.setattr(branches, "BRANCH_ROWS", size)
+        path = str(tmp_path / str(size))
+        branches.save_tree(rows, modelling.TREE_SPEC, "id", path)
+        nodes = spark.read.parquet(f"{path}/nodes")
+        pruned = branches.pruned_tree(nodes, 0.001, 20)
+        predicted = branches.predict_tree(pruned, branches.read_bins(spark, path, modelling.TREE_SPEC), rows, "id").orderBy("id").toPandas()
+        found.append((nodes.toPandas(), branches.pruned_costs(nodes, modelling.CP_GRID, 20), predicted.prediction,
+                      branches.holdout_errors(rows, modelling.TREE_SPEC, "id", weights, modelling.CP_GRID)))
+    (one, costs, predicted, errors), (many, *others) = found
+    assert one.branch.nunique() == 1 and many.branch.nunique() > 3 and many.node.is_unique and len(one) == len(many)
+    assert np.allclose(np.sort(one.s), np.sort(many.s)) and (np.sort(one.n) == np.sort(many.n)).all()
+    assert all(np.allclose(a, b) for a, b in zip((costs, predicted, errors), others))
+
+
+def test_many_equal_rows_stay_one_leaf_and_leave_no_table_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(branches, "BRANCH_ROWS", 50)
+    spec = TreeSpec("y", ["a"], ["c"])
+    rows = spark.range(400).select("id", F.when(F.col("id") < 300, 1.0).alias("a"), F.lit(None).cast("string").alias("c"),
+                                   F.when(F.col("id") < 300, F.col("id") % 2).otherwise(9).cast("double").alias("y"))
+    branches.save_tree(rows, spec, "id", str(tmp_path / "tree"))
+    nodes = spark.read.parquet(str(tmp_path / "tree/nodes")).toPandas()
+    assert len(nodes) == 1 and nodes.n[0] == 400 and nodes.s[0] == 1050
+    errors = branches.holdout_errors(rows, spec, "id", [(F.col("id") % 4 > 0).cast("int")], [0.0])
+    held = [9.0 if i >= 300 else 0.0 for i in range(0, 400, 4)]
+    mean = np.mean([9.0 if i >= 300 else i % 2 for i in range(400) if i % 4])
+    assert errors[0, 0] == pytest.approx(np.sqrt(np.mean((np.array(held) - mean) ** 2)))
+
+
 @pytest.fixture(scope="module")
 def grown(spark, small_dir):
     return modelling.regression_tree_fit(spark, small_dir).toPandas().set_index("node")
