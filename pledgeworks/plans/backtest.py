@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.effects import fit_effects, predict_effects
+from ..operators.joins import join_rows
 from ..operators.tree import fit_tree, numeric_view
 from .modelling import FEATURES, FIXED_LAMBDA, LABEL, TREE_SPEC, modelling_rows
 from .prepare import prepared_campaigns
@@ -48,7 +49,7 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         dates = prepared_campaigns(spark, data_dir).select("id", "start_date", "end_date")
-        rows = stage_table(spark, "dated_modelling", inputs, lambda: modelling_rows(spark, data_dir).join(dates, "id"))
+        rows = stage_table(spark, "dated_modelling", inputs, lambda: join_rows(modelling_rows(spark, data_dir), dates, "id"))
         years = [r[0] for r in rows.select(F.year("start_date")).distinct().orderBy(F.year("start_date")).collect()]
         with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
             parts = list(pool.map(lambda year: backtest(rows, year, stage_path(spark, inputs, f"backtest/{year}")), years))

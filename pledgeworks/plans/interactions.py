@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.effects import level_of
+from ..operators.joins import join_rows
 from .modelling import FEATURES, FIXED_LAMBDA, LABEL, modelling_rows, sequential_effects_predict
 
 
@@ -32,6 +33,6 @@ def joint_effects(rows: DataFrame, features: list[str], residual: str, lam: floa
 def screen_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the joint effect of each pair of features would lower the error that the 16-feature model leaves."""
     fitted = sequential_effects_predict(spark, data_dir).where("pred_16 is not null").select("id", (F.col(LABEL) - F.col("pred_16")).alias("residual"))
-    rows = modelling_rows(spark, data_dir).select("id", *FEATURES).join(fitted, "id")
+    rows = join_rows(modelling_rows(spark, data_dir).select("id", *FEATURES), fitted, "id")
     rmse_16 = fitted.agg(F.sqrt(F.avg(F.col("residual") * F.col("residual")))).first()[0]
     return joint_effects(rows, FEATURES, "residual").select("feature_a", "feature_b", "n_cells", F.lit(rmse_16).cast("double").alias("rmse_16"), "rmse")

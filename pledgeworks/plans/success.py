@@ -9,8 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_rows
 from ..sources.snapshot import snapshot, write_table
-from .modelling import FEATURES, modelling_rows, outer_split
+from .modelling import FEATURES, outer_split
 from .prepare import prepared_campaigns
 from .stage import output_path
 from .tables import table_path
@@ -49,8 +50,9 @@ def predict_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out campaign's chance of reaching its goal; the log loss is written beside that of a constant guess."""
     inputs = [table_path(data_dir, "campaigns"), table_path(data_dir, "fx_rates")]
     at = lambda name: output_path(spark, inputs, f"predict_success/{name}")
-    rows = (modelling_rows(spark, data_dir).drop("pledged_usd", "pledged_log").join(outer_split(spark, data_dir), "id")
-            .join(prepared_campaigns(spark, data_dir).select("id", "goal_reached"), "id"))
+    # Training goes over the rows many times, so they are joined with their outcome once.
+    rows = snapshot(spark, join_rows(outer_split(spark, data_dir).select("id", "split", "goal_log", *LEVELS),
+                                     prepared_campaigns(spark, data_dir).select("id", "goal_reached"), "id"), at("rows"))
     train = rows.where("split = 'train'")
     model = fit_success(train)
     model.write().overwrite().save(at("model"))
