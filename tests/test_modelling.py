@@ -127,3 +127,20 @@ def test_line_search_without_turn_keeps_best_point():
     res = line_search(lambda lams: {x: 1.0 / (1.0 + x * x) for x in lams})
     assert not res.converged and res.value is None and len(res.points) == 200
     assert res.best_seen == max(x for x, _ in res.points)
+
+
+def test_level_pairs_are_counted_without_texts(spark):
+    from pledgeworks.operators.effects import count_pairs
+
+    rows = spark.createDataFrame([("a", "x", "1"), ("a", "x", "2"), ("b", "y", "1"), ("b", "new", "1")], "l0 string, l1 string, l2 string")
+    pairs = {k: sorted(zip(*(v.tolist() for v in found))) for k, found in count_pairs(rows, [["a", "b"], ["x", "y"], ["1", "2"]]).items()}
+    assert pairs == {(0, 1): [(0, 0, 2.0), (1, 1, 1.0)], (0, 2): [(0, 0, 1.0), (0, 1, 1.0), (1, 0, 2.0)], (1, 2): [(0, 0, 1.0), (0, 1, 1.0), (1, 0, 1.0)]}
+
+
+def test_rows_with_a_level_unknown_to_training_are_moved(spark):
+    from pledgeworks.operators.splitting import cover_levels
+
+    rows = [(1, "a", 1, "train"), (2, "a", 1, "test"), (3, None, 1, "test"), (4, "a", 2, "test"), (5, "b", 1, "train")]
+    got = cover_levels(spark.createDataFrame(rows, "id int, f string, g int, split string"), ["f", "g"])
+    assert {r["id"]: r["split"] for r in got.collect()} == {1: "train", 2: "test", 3: "train", 4: "train", 5: "train"}
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
