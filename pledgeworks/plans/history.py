@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_rows
 from ..operators.upsert import FIELDS, ORDER
 from ..sources.snapshot import write_table
 from ..sources.updates import distinct_observations
@@ -68,4 +69,4 @@ def funding_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of campaigns equally far through their run and towards their goal, how many ended funded."""
     goals = ingested_stage(spark, data_dir).select("id", "goal")
     ended = merged_outcomes(spark, data_dir).select("id", "main_category", "start_date", "end_date", "time_span", "goal_reached")
-    return odds(updates(spark, data_dir), ended.join(goals, "id"))
+    return odds(updates(spark, data_dir), join_rows(ended, goals, "id"))
