@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
 from ..sources.campaigns import RAW_COLUMNS
-from ..sources.snapshot import write_table
+from ..sources.snapshot import snapshot, write_table
 from ..streaming import states, validated
 from ..streaming.files import is_folder
 from .stage import fingerprint
@@ -25,7 +25,7 @@ from .tables import ingested, table_path
 
 
 # Layout version of the streams' state and logs; a new layout starts new checkpoints.
-LAYOUT = "v4"
+LAYOUT = "v5"
 
 
 def _paths(spark: SparkSession, source: str, name: str) -> dict[str, str]:
@@ -59,8 +59,10 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "campaigns")
     p = _paths(spark, source, "quarantine")
     validated.start_distinct_rows(spark, source, p["log"], p["checkpoint"]).awaitTermination()
-    flagged = validated.read_flagged_rows(spark, p["log"])
-    ours, batch = flagged.select(*RAW_COLUMNS), ingested(spark, data_dir)[1].select(*RAW_COLUMNS)
+    # Both are read several times, and each reading would go through the whole table again.
+    flagged = snapshot(spark, validated.read_flagged_rows(spark, p["log"]), f"{p['root']}/flagged")
+    batch = snapshot(spark, ingested(spark, data_dir)[1].select(*RAW_COLUMNS), f"{p['root']}/batch")
+    ours = flagged.select(*RAW_COLUMNS)
     write_table(ours.exceptAll(batch).unionByName(batch.exceptAll(ours)), f"{p['root']}/differences")
     return flagged
 
