@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.effects import level_of
+from ..operators.effects import NULL_LEVEL, level_of, pair_sums
 from ..operators.joins import join_rows
 from .modelling import FEATURES, FIXED_LAMBDA, LABEL, modelling_rows, sequential_effects_predict
 
@@ -20,10 +20,11 @@ def joint_effects(rows: DataFrame, features: list[str], residual: str, lam: floa
     sum of squares q, the squared errors left after that add up to ``((n + lam)^2 q - 2 (n + lam) s^2 + n s^2) / (n - 1 + lam)^2``,
     so one aggregation over the cells serves all pairs, and no row is visited twice.
     """
-    cells = ", ".join(f"named_struct('feature_a', '{a}', 'feature_b', '{b}', 'a', `{a}`, 'b', `{b}`, 'r', r)" for a, b in combinations(sorted(features), 2))
-    texts = rows.select(*[level_of(f).alias(f) for f in features], F.col(residual).alias("r"))
-    sums = texts.selectExpr(f"inline(array({cells}))").groupBy("feature_a", "feature_b", "a", "b").agg(
-        F.count("*").alias("n"), F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("q"))
+    features = sorted(features)
+    base = rows.select(*[F.coalesce(level_of(f), F.lit(NULL_LEVEL)).alias(f"l{j}") for j, f in enumerate(features)], residual)
+    levels = base.agg(*[F.sort_array(F.collect_set(f"l{j}")) for j in range(len(features))]).first()
+    names = rows.sparkSession.createDataFrame([(i, *pair) for i, pair in enumerate(combinations(features, 2))], "pair int, feature_a string, feature_b string")
+    sums = pair_sums(base, list(levels), residual).join(F.broadcast(names), "pair").withColumnRenamed("c", "n")
     n, s2, shrunk = F.col("n"), F.col("s") * F.col("s"), F.col("n") + lam
     left = F.when(n == 1, F.col("q")).otherwise((shrunk * shrunk * F.col("q") - 2 * shrunk * s2 + n * s2) / F.pow(shrunk - 1, F.lit(2)))
     return sums.groupBy("feature_a", "feature_b").agg(

@@ -32,6 +32,13 @@ def test_joint_effects_equal_a_row_by_row_version(spark):
         assert got[f, g].rmse == pytest.approx(math.sqrt(sum(errors) / len(errors)))
 
 
+def test_joint_effects_make_no_row_for_each_pair(spark):
+    rows = spark.createDataFrame([("x", 1, 0.5), (None, 1, -0.5), (None, 1, 1.5)], "b string, c int, r double")
+    out = joint_effects(rows, ["b", "c"], "r")
+    assert [(r.feature_a, r.feature_b, r.n_cells) for r in out.collect()] == [("b", "c", 2)]
+    assert "Generate" not in out._jdf.queryExecution().toString()
+
+
 def plain_words(name):
     low = "".join("σ" if c == "ς" else c for c in ("".join(ch.lower() for ch in name or "")))
     inside = lambda c: unicodedata.category(c)[0] in "LM" or unicodedata.category(c) in ("Nd", "Pc")
