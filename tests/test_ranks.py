@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pledgeworks.functions.maths import normal_cdf
 from pledgeworks.operators.evaluation import ks_normality
 from pledgeworks.operators.intervals import median_ci
 from pledgeworks.operators.ranks import in_buckets, values_of
@@ -31,3 +32,10 @@ def test_distance_to_normal_over_many_residuals(spark):
     phi = np.array([0.5 * (1 + erf(v / 2**0.5)) for v in z])
     gap = np.maximum(np.searchsorted(z, z, "right") / len(z) - phi, phi - np.searchsorted(z, z, "left") / len(z)).max()
     assert got["ks"] == pytest.approx(gap, rel=1e-9)
+
+
+def test_normal_distribution_is_precise_in_its_tail(spark):
+    z = [-12.0, -9.0, -1.5, 0.0, 3.0, None]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in z], "z double").select(normal_cdf(F.col("z"))).collect()]
+    assert got[-1] is None
+    assert got[:-1] == pytest.approx([1.776482112077679e-33, 1.1285884059538405e-19, 0.06680720126885807, 0.5, 0.9986501019683699], rel=1e-12, abs=0)
